@@ -27,12 +27,12 @@ class BronzeContractError(ValueError):
 def _as_int(name: str, dtype: T.DataType) -> Column:
     c = F.col(name)
     if isinstance(dtype, _INTEGRAL):
-        return F.try_cast(c, "int") if isinstance(dtype, T.LongType) else c.cast("int")
+        return c.try_cast("int") if isinstance(dtype, T.LongType) else c.cast("int")
     if isinstance(dtype, _DATELIKE):
         raise BronzeContractError(f"column {name} holds {dtype.simpleString()}, expected a code")
     # Text or fractional input: whole numbers become codes, anything else NULL.
-    as_double = F.try_cast(c.cast("string"), "double")
-    return F.when(as_double == F.floor(as_double), F.try_cast(as_double, "int"))
+    as_double = (c.cast("string")).try_cast("double")
+    return F.when(as_double == F.floor(as_double), as_double.try_cast("int"))
 
 
 def conform_bronze(df: DataFrame) -> DataFrame:
