@@ -143,8 +143,11 @@ def export_mart_csv(spark: SparkSession, data_dir: str, path: str | None = None)
     df.write.mode("overwrite").options(
         header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(path)
+    # The writer quotes an empty string ("") and leaves NULL unquoted and empty. On read,
+    # a quoted empty field becomes NULL only if it equals nullValue, so nullValue is set
+    # to a control character that never occurs; unquoted empty fields still read as NULL.
     return spark.read.schema(CSV_SCHEMA).options(
-        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", nullValue="\u0000"
     ).csv(path)
 
 
