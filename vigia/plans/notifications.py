@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,9 +124,16 @@ def publish_gold_marts(spark: SparkSession, data_dir: str, out_dir: str | None =
     base_path = f"{out_dir}/_base_aggregate.parquet"
     save_parquet(M.base_aggregate(silver(spark, data_dir)), base_path)
     base = spark.read.parquet(base_path)
-    for name in names:
-        spec = M.MARTS[name]
-        publish_single_file(M.mart_from_base(base, name), f"{out_dir}/{name}.parquet", sort_by=spec.sort_by)
+    # The marts are small, independent jobs over the same stored base aggregate, so they
+    # are submitted together and share the cluster instead of queueing one by one.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        done = [
+            pool.submit(publish_single_file, M.mart_from_base(base, name), f"{out_dir}/{name}.parquet",
+                        M.MARTS[name].sort_by)
+            for name in names
+        ]
+        for job in done:
+            job.result()
     parts = [M.long_form(spark.read.parquet(f"{out_dir}/{name}.parquet"), name) for name in names]
     out = parts[0]
     for p in parts[1:]:
