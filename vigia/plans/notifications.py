@@ -379,8 +379,12 @@ def most_repeated_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     per_number = (
         bronze(spark, data_dir).where(F.col("NU_NOTIFIC").isNotNull())
         .groupBy("NU_NOTIFIC")
-        .agg(_rows().alias("linhas"), F.count_distinct(WEEK).alias("semanas"),
-             F.count_distinct(STATE).alias("estados"))
+        # Distinct weeks and states per number as sets: both domains are small (at most
+        # 54 weeks, a few dozen raw state values), so the sets stay bounded even for a
+        # placeholder number found in a tenth of all rows, and they combine map-side
+        # instead of expanding every row once per distinct count.
+        .agg(_rows().alias("linhas"), F.size(F.collect_set(WEEK)).cast("long").alias("semanas"),
+             F.size(F.collect_set(STATE)).cast("long").alias("estados"))
     )
     return top_k_with_ties(per_number, "linhas", 20).select("NU_NOTIFIC", "linhas", "semanas", "estados", "rank")
 

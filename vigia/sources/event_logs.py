@@ -36,7 +36,10 @@ def task_ends(lines: DataFrame) -> DataFrame:
     memory_bytes_spilled and the nine summed metrics (missing values as 0).
 
     ``run_time`` keeps the raw Executor Run Time, NULL when it was not logged."""
-    ev = events(lines).where(F.col("e.Event") == "SparkListenerTaskEnd")
+    # A task-end line must contain its event name, so other lines (long environment
+    # updates among them) are dropped before the JSON parser sees them.
+    candidates = lines.where(F.col("line").contains("SparkListenerTaskEnd"))
+    ev = events(candidates).where(F.col("e.Event") == "SparkListenerTaskEnd")
     e = F.col("e")
     metrics = [E.metric(e, path).alias(name) for name, path in E.TASK_METRICS]
     return ev.select(
