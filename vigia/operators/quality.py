@@ -36,8 +36,19 @@ def rejection_reason() -> Column:
     )
 
 
+def filter_age_range(df: DataFrame, low: int = codes.AGE_MIN, high: int = codes.AGE_MAX) -> DataFrame:
+    """Keep ages from ``low`` to ``high`` inclusive; NULL age is dropped."""
+    return df.where(F.col("NU_IDADE_N").between(low, high))
+
+
+def filter_required_fields(df: DataFrame, columns: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+    """Drop rows where any of ``columns`` is NULL (an empty string is kept)."""
+    return df.dropna(how="any", subset=list(columns))
+
+
 def valid_rows(bronze: DataFrame) -> DataFrame:
-    """Keep valid rows. The range and not-null tests reach the Parquet scan."""
+    """Keep valid rows: age in range, outcome, state and week present. The range and
+    not-null tests reach the Parquet scan."""
     return bronze.where(is_valid())
 
 
@@ -60,6 +71,17 @@ def keep_latest(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def dedupe_notifications(
+    df: DataFrame,
+    keys: Sequence[str] = DEDUP_KEYS,
+    order_by: Sequence[str] = ("ingested_at", "row_id"),
+) -> DataFrame:
+    """One row per (NU_NOTIFIC, SEM_NOT): the most recently landed copy (ties to the
+    larger row_id). The same number in another week survives; NULL numbers of one week
+    form one group."""
+    return keep_latest(df, keys, order_by)
+
+
 def latest_with_copies(
     df: DataFrame,
     columns: Sequence[str],

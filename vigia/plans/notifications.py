@@ -15,8 +15,8 @@ from vigia.operators.quality import is_valid, latest_with_copies, rejection_reas
 from vigia.operators.ranking import top_k_with_ties
 from vigia.operators.silver import clean_notifications as to_silver
 from vigia.session import fresh_dir, table_path
-from vigia.sinks.files import publish_single_file, save_csv, save_parquet
-from vigia.sources.notifications import read_notifications
+from vigia.sinks.files import publish_mart, save_csv, save_parquet
+from vigia.sources.notifications import scan_parquet_extracts
 
 TABLE = "notifications"
 WEEK, STATE, BAND, YEAR, STATUS = codes.WEEK, codes.STATE, codes.BAND, codes.YEAR, codes.STATUS
@@ -24,7 +24,7 @@ WEEK, STATE, BAND, YEAR, STATUS = codes.WEEK, codes.STATE, codes.BAND, codes.YEA
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed notification row in the bronze contract."""
-    return read_notifications(spark, table_path(data_dir, TABLE))
+    return scan_parquet_extracts(spark, table_path(data_dir, TABLE))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def mart_vaccination_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cases, deaths, admissions and intensive care by vaccination status,
     published as ``ouro_vacinacao.parquet`` with one data file."""
     path = fresh_dir(spark, "gold") + "/ouro_vacinacao.parquet"
-    publish_single_file(M.mart(silver(spark, data_dir), "ouro_vacinacao"), path)
+    publish_mart(M.mart(silver(spark, data_dir), "ouro_vacinacao"), path)
     return spark.read.parquet(path)
 
 
@@ -128,7 +128,7 @@ def publish_gold_marts(spark: SparkSession, data_dir: str, out_dir: str | None =
     # are submitted together and share the cluster instead of queueing one by one.
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         done = [
-            pool.submit(publish_single_file, M.mart_from_base(base, name), f"{out_dir}/{name}.parquet",
+            pool.submit(publish_mart, M.mart_from_base(base, name), f"{out_dir}/{name}.parquet",
                         M.MARTS[name].sort_by)
             for name in names
         ]

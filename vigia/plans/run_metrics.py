@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from vigia.functions.reports import line_count
 from vigia.functions.runs import prefix_parts, report_kind, run_parts, top_level
+from vigia.operators.run_metrics import (
+    RUN_RANGE,
+    filter_numeric_metrics,
+    mean_across_runs,
+    select_run_range,
+)
 from vigia.session import fresh_dir, table_path
+from vigia.sinks.json import sink_run_json, sink_summary_json
 from vigia.sources import reports as RS
 from vigia.sources import run_records as RR
 
-RUN_RANGE = (1, 5)
-
-
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.report_files(spark.read.parquet(table_path(data_dir, "report_files")))
 
@@ -28,22 +32,6 @@ def _run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return RR.run_files(spark.read.parquet(table_path(data_dir, "run_records")))
 
 
-def _in_range(run: str = "run", lo: int = RUN_RANGE[0], hi: int = RUN_RANGE[1]):
-    return F.col(run).between(lo, hi)
-
-
-def _means(counted_runs: DataFrame, values: DataFrame) -> DataFrame:
-    """Sum of numeric values per (prefix, key) divided by the prefix's run count.
-
-    Both sides are aggregated first, so the join is between two small tables keyed by
-    prefix: one row per prefix against one row per (prefix, key)."""
-    n_runs = counted_runs.groupBy("prefix").agg(F.count(F.lit(1)).alias("n_runs"))
-    sums = values.groupBy("prefix", "key").agg(F.sum("value").alias("_sum"))
-    return sums.join(n_runs, "prefix").select(
-        "prefix", "key", (F.col("_sum") / F.col("n_runs")).alias("mean"), "n_runs"
-    )
-
-
 # ---------------------------------------------------------------- text reports
 
 
@@ -63,27 +51,14 @@ def report_text_to_json(spark: SparkSession, data_dir: str, out_dir: str | None
     returns the typed records."""
     reports = _reports(spark, data_dir)
     records = RS.typed_records(RS.report_lines(reports))
-    value = (
-        F.when(F.col("kind") == "long", F.col("long_value").cast("variant"))
-        .when(F.col("kind") == "double", F.col("double_value").cast("variant"))
-        .otherwise(F.col("text_value").cast("variant"))
-    )
-    objects = records.groupBy("file_name").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("key", value.alias("v"))))).alias("json")
-    )
-    docs = reports.select("file_name").join(objects, "file_name", "left").select(
-        F.regexp_replace("file_name", r"\.txt$", ".json").alias("json_name"),
-        F.coalesce("json", F.lit("{}")).alias("value"),
-    )
-    out_dir = out_dir or fresh_dir(spark, "report_json")
-    docs.write.mode("overwrite").partitionBy("json_name").text(out_dir)
+    sink_run_json(reports, records, out_dir or fresh_dir(spark, "report_json"))
     return records
 
 
 def _report_runs(reports: DataFrame) -> DataFrame:
     """Reports that are runs 1 to 5 of a prefix, empty ones included."""
     r = reports.withColumn("_r", run_parts(F.col("file_name"))).where(F.col("_r").isNotNull())
-    return r.select("file_name", "_r.prefix", "_r.run").where(_in_range())
+    return select_run_range(r.select("file_name", "_r.prefix", "_r.run"))
 
 
 def reports_to_run_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +69,7 @@ def reports_to_run_means(spark: SparkSession, data_dir: str) -> DataFrame:
     values = records.where(F.col("kind").isin("long", "double")).join(runs, "file_name").select(
         "prefix", "key", F.coalesce(F.col("long_value").cast("double"), F.col("double_value")).alias("value")
     )
-    return _means(runs, values)
+    return mean_across_runs(runs, values)
 
 
 def metric_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +88,7 @@ def report_parse_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     whether the body holds a CR."""
     reports = _reports(spark, data_dir)
     lines = RS.report_lines(reports)
-    keyed = RS.key_lines(lines)
+    keyed = RS.extract_key_values(lines)
     per_key = keyed.groupBy("file_name", "key").agg(F.count(F.lit(1)).alias("_n"))
     final = RS.typed_records(lines)
     per_report = per_key.groupBy("file_name").agg(
@@ -189,13 +164,11 @@ def scan_run_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run files 1 to 5 whose body is one valid JSON object."""
-    return _run_files(spark, data_dir).where(_in_range() & F.col("doc").isNotNull())
+    return select_run_range(_run_files(spark, data_dir)).where(F.col("doc").isNotNull())
 
 
 def _numeric(counted: DataFrame) -> DataFrame:
-    return RR.entries(counted).where(F.col("kind").isin("long", "double", "boolean")).select(
-        "prefix", "run", "key", F.col("number").alias("value")
-    )
+    return filter_numeric_metrics(RR.entries(counted))
 
 
 def numeric_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,17 +181,9 @@ def mean_metrics_across_runs(spark: SparkSession, data_dir: str, out_dir: str |
     found. Writes ``<prefix>_media.json`` (key to mean) per prefix with counted runs and
     the list of rejected files apart; returns (prefix, key, mean, n_runs)."""
     counted = _counted(spark, data_dir)
-    means = _means(counted, _numeric(counted))
+    means = mean_across_runs(counted, _numeric(counted))
     out_dir = out_dir or fresh_dir(spark, "run_means")
-    prefixes = counted.select("prefix").distinct()
-    objects = means.groupBy("prefix").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "mean")))).alias("json")
-    )
-    docs = prefixes.join(objects, "prefix", "left").select(
-        F.concat("prefix", F.lit("_media.json")).alias("summary_name"),
-        F.coalesce("json", F.lit("{}")).alias("value"),
-    )
-    docs.write.mode("overwrite").partitionBy("summary_name").text(f"{out_dir}/summaries")
+    sink_summary_json(counted, means, f"{out_dir}/summaries")
     invalid_run_files(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
     return means
 

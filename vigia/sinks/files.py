@@ -20,7 +20,7 @@ def save_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = T
     df.write.mode(mode).csv(path, header=header)
 
 
-def publish_single_file(df: DataFrame, path: str, sort_by: Sequence[str] = (), fmt: str = "parquet",
+def publish_mart(df: DataFrame, path: str, sort_by: Sequence[str] = (), fmt: str = "parquet",
                         mode: str = "overwrite", **options: str) -> None:
     """Write a small, key-bounded result (a mart) as a folder with exactly one data file.
 

@@ -59,7 +59,7 @@ def conform_bronze(df: DataFrame) -> DataFrame:
     return df.select(*landing, *typed, *extra)
 
 
-def read_notifications(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def scan_parquet_extracts(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read one or more Parquet extracts as one bronze table (UNION ALL).
 
     Each extract is conformed on its own before the union, so extracts whose footers

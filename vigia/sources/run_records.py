@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.runs import run_parts, top_level
+from vigia.sources.files import read_folder
 
 # Keep the last occurrence of a repeated key instead of rejecting the record.
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
@@ -72,3 +73,10 @@ def entries(runs: DataFrame) -> DataFrame:
         F.when(kind.isin("long", "double", "boolean"), F.try_variant_get("value", "$", "double")).alias("number"),
         F.when(kind == "text", F.try_variant_get("value", "$", "string")).alias("text"),
     )
+
+
+def scan_run_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON run records directly in ``folder``, flattened to one row per file and
+    top-level key (see ``entries``)."""
+    allow_repeated_keys(spark)
+    return entries(run_files(read_folder(spark, folder, ".json")))
