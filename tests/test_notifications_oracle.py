@@ -46,6 +46,8 @@ CASES = [
     (N.week_date_mismatch, Q.WEEK_MISMATCH_SQL),
     (N.cleaning_funnel, Q.CLEANING_FUNNEL_SQL),
     (N.late_rows_by_release, Q.LATE_ROWS_SQL),
+    (N.case_fatality_by_vaccination, Q.CASE_FATALITY_SQL),
+    (N.weekly_outcomes_normalised_state, Q.NORMALISED_STATE_OUTCOMES_SQL),
 ]
 
 

@@ -246,3 +246,25 @@ def test_decode_run_identity(spark, tmp_path):
         "metrics_w1_stage_exec002.txt": ("report", "metrics_w1_stage", 2, None, None, None, None),
         "stage_metrics2021-1-4_exec0003.json": ("record", "stage_metrics2021-1-4", 3, "stage", "2021", 1, 4),
     }
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_stage_duration_spread_matches_plain_python(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    per_stage: dict[tuple, list[int]] = {}
+    for name, body in _reports(root)[["path", "body"]].itertuples(index=False):
+        m = re.match(r"^(.*)_exec(\d{3,})\.txt$", name)
+        if not m or not 1 <= int(m.group(2)) <= 5:
+            continue
+        for key, (kind, long_value, _, _) in py_record(body).items():
+            s = re.fullmatch(r"Stage (\d+) duration", key)
+            if s and kind == "long":
+                per_stage.setdefault((m.group(1), int(s.group(1))), []).append(long_value)
+    got = {(r.prefix, r.stage): r for r in RM.stage_duration_spread(spark, root).collect()}
+    assert set(got) == set(per_stage)
+    for k, values in per_stage.items():
+        r = got[k]
+        mean = sum(values) / len(values)
+        sd = math.sqrt(sum((v - mean) ** 2 for v in values) / len(values))
+        assert (r.execucoes, r.minimo, r.maximo) == (len(values), min(values), max(values))
+        assert math.isclose(r.media, mean) and math.isclose(r.desvio, sd, abs_tol=1e-6)

@@ -477,3 +477,20 @@ def late_rows_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.groupBy("extract_file").agg(
         _rows().alias("linhas"), _count(F.col("_date").isNotNull()).alias("com_data"), _count(late).alias("atrasadas")
     )
+
+
+def case_fatality_by_vaccination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths over cases plus deaths per year, age band and vaccination status, to
+    compare severity across vaccination levels; NULL when the group has neither."""
+    out = M.aggregate(silver(spark, data_dir), [YEAR, BAND, STATUS], ["casos", "obitos"])
+    total = F.col("casos") + F.col("obitos")
+    return out.withColumn("letalidade", F.when(total > 0, F.col("obitos") / total))
+
+
+def weekly_outcomes_normalised_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cases and deaths by state and age band with state text trimmed and
+    upper-cased when that gives one of the 27 codes, so ' SP' and 'sp' count with 'SP';
+    values that do not normalise to a code form one NULL state group."""
+    normal = F.upper(F.trim(F.col(STATE)))
+    s = silver(spark, data_dir).withColumn("UF", F.when(normal.isin(codes.STATE_CODES), normal))
+    return M.aggregate(s, [WEEK, "UF", BAND], ["casos", "obitos"])

@@ -340,3 +340,17 @@ SELECT extract_file, count(*) AS linhas, count(d) AS com_data,
   count(*) FILTER (WHERE datediff('day', d, CAST(ingested_at AS DATE)) > 90) AS atrasadas
 FROM (SELECT *, {ISO_DATE_SQL} AS d FROM notifications) GROUP BY extract_file
 """
+
+CASE_FATALITY_SQL = SILVER_CTE + f"""
+SELECT ANO, FAIXA_ETARIA, VAC_COV_STATUS, {CASES} AS casos, {DEATHS} AS obitos,
+  CASE WHEN casos + obitos > 0 THEN obitos / (casos + obitos) END AS letalidade
+FROM silver GROUP BY ALL
+"""
+
+NORMALISED_STATE_OUTCOMES_SQL = SILVER_CTE + f"""
+SELECT SEM_NOT,
+  CASE WHEN upper(trim(SG_UF_NOT)) IN ({", ".join(repr(s) for s in codes.STATE_CODES)}) THEN upper(trim(SG_UF_NOT)) END
+    AS UF,
+  FAIXA_ETARIA, {CASES} AS casos, {DEATHS} AS obitos
+FROM silver GROUP BY ALL
+"""

@@ -212,3 +212,17 @@ def metric_spread_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("valores"), F.min("value").alias("minimo"), F.max("value").alias("maximo"),
         F.stddev_pop("value").alias("desvio"),
     )
+
+
+def stage_duration_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each listed stage duration over runs 1 to 5 of a report prefix: runs
+    listing it, minimum, maximum, mean and population standard deviation (ms)."""
+    reports = _reports(spark, data_dir)
+    runs = _report_runs(reports)
+    pattern = r"^Stage (\d+) duration$"
+    records = RS.typed_records(RS.report_lines(reports.join(runs.select("file_name"), "file_name", "left_semi")))
+    stages = records.where(F.col("key").rlike(pattern) & (F.col("kind") == "long")).join(runs, "file_name")
+    return stages.groupBy("prefix", F.regexp_extract("key", pattern, 1).try_cast("int").alias("stage")).agg(
+        F.count(F.lit(1)).alias("execucoes"), F.min("long_value").alias("minimo"), F.max("long_value").alias("maximo"),
+        F.avg("long_value").alias("media"), F.stddev_pop("long_value").alias("desvio"),
+    )
