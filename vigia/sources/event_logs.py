@@ -26,9 +26,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def events(lines: DataFrame) -> DataFrame:
-    """Valid events only: (app_id, path, line_no, e)."""
-    return parse_lines(lines).where("valid").drop("valid")
+def events(lines: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+    """Valid events only: (app_id, path, line_no, e).
+
+    With ``kinds`` (event names), lines that cannot hold one of them - they do not
+    contain the name - are dropped before parsing, and only those events are kept."""
+    if kinds:
+        mention = None
+        for k in kinds:
+            cond = F.col("line").contains(k)
+            mention = cond if mention is None else mention | cond
+        lines = lines.where(mention)
+    out = parse_lines(lines).where("valid").drop("valid")
+    return out.where(F.col("e.Event").isin(kinds)) if kinds else out
 
 
 def task_ends(lines: DataFrame) -> DataFrame:
@@ -36,10 +46,8 @@ def task_ends(lines: DataFrame) -> DataFrame:
     memory_bytes_spilled and the nine summed metrics (missing values as 0).
 
     ``run_time`` keeps the raw Executor Run Time, NULL when it was not logged."""
-    # A task-end line must contain its event name, so other lines (long environment
-    # updates among them) are dropped before the JSON parser sees them.
-    candidates = lines.where(F.col("line").contains("SparkListenerTaskEnd"))
-    ev = events(candidates).where(F.col("e.Event") == "SparkListenerTaskEnd")
+    # Other lines (long environment updates among them) never reach the JSON parser.
+    ev = events(lines, ["SparkListenerTaskEnd"])
     e = F.col("e")
     metrics = [E.metric(e, path).alias(name) for name, path in E.TASK_METRICS]
     return ev.select(
