@@ -48,6 +48,8 @@ CASES = [
     (N.late_rows_by_release, Q.LATE_ROWS_SQL),
     (N.case_fatality_by_vaccination, Q.CASE_FATALITY_SQL),
     (N.weekly_outcomes_normalised_state, Q.NORMALISED_STATE_OUTCOMES_SQL),
+    (N.severity_by_comorbidity_count, Q.SEVERITY_BY_COMORBIDITY_COUNT_SQL),
+    (N.age_distribution_by_outcome, Q.AGE_DISTRIBUTION_SQL),
 ]
 
 

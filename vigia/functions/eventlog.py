@@ -42,7 +42,11 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("Stage ID", _int),
     T.StructField("Stage Attempt ID", _int),
     T.StructField("Task End Reason", _struct(Reason=_str)),
-    T.StructField("Task Info", _struct(Host=_str)),
+    T.StructField("Task Info", T.StructType([
+        T.StructField("Host", _str), T.StructField("Launch Time", _long), T.StructField("Finish Time", _long)])),
+    T.StructField("Stage Info", T.StructType([
+        T.StructField("Stage ID", _int), T.StructField("Stage Attempt ID", _int),
+        T.StructField("Number of Tasks", _int), T.StructField("Completion Time", _long)])),
     T.StructField("Task Metrics", T.StructType([
         T.StructField("Executor Run Time", _long),
         T.StructField("Executor CPU Time", _long),

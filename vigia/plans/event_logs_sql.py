@@ -15,6 +15,8 @@ WITH ev AS (
     CAST(j->>'$."Stage Attempt ID"' AS INTEGER) AS stage_attempt,
     j->>'$."Task End Reason".Reason' AS reason,
     j->>'$."Task Info".Host' AS host,
+    CAST(j->>'$."Task Info"."Launch Time"' AS BIGINT) AS launch_time,
+    CAST(j->>'$."Task Info"."Finish Time"' AS BIGINT) AS finish_time,
     CAST(j->>'$."Task Metrics"."Executor Run Time"' AS BIGINT) AS run_time,
     coalesce(CAST(j->>'$."Task Metrics"."Executor Run Time"' AS BIGINT), 0) AS executor_run_time,
     coalesce(CAST(j->>'$."Task Metrics"."Executor CPU Time"' AS BIGINT), 0) AS executor_cpu_time,
@@ -116,3 +118,19 @@ SELECT app_id, host, count(*) AS tarefas, count(*) FILTER (WHERE reason IS DISTI
   CAST(sum(executor_run_time) AS BIGINT) AS tempo_ms
 FROM te GROUP BY ALL
 """
+
+STAGE_WALL_TIMES_SQL = EVENTS_CTE + """
+, t AS (SELECT app_id, stage_id, stage_attempt, count(*) AS tarefas_terminadas, min(launch_time) AS first_launch,
+          max(finish_time) AS last_finish FROM te GROUP BY ALL),
+d AS (SELECT app_id, CAST(j->>'$."Stage Info"."Stage ID"' AS INTEGER) AS stage_id,
+          CAST(j->>'$."Stage Info"."Stage Attempt ID"' AS INTEGER) AS stage_attempt,
+          max(CAST(j->>'$."Stage Info"."Number of Tasks"' AS INTEGER)) AS tarefas_previstas,
+          max(CAST(j->>'$."Stage Info"."Completion Time"' AS BIGINT)) AS done
+      FROM ev WHERE j->>'$.Event' = 'SparkListenerStageCompleted' GROUP BY ALL)
+SELECT coalesce(t.app_id, d.app_id) AS app_id, coalesce(t.stage_id, d.stage_id) AS stage_id,
+  coalesce(t.stage_attempt, d.stage_attempt) AS stage_attempt, tarefas_previstas,
+  coalesce(tarefas_terminadas, 0) AS tarefas_terminadas, epoch_ms(first_launch) AS inicio,
+  epoch_ms(coalesce(done, last_finish)) AS fim, coalesce(done, last_finish) - first_launch AS duracao_ms,
+  done IS NOT NULL AS completa
+FROM t FULL OUTER JOIN d ON t.app_id = d.app_id AND t.stage_id = d.stage_id AND t.stage_attempt = d.stage_attempt
+"""

@@ -494,3 +494,23 @@ def weekly_outcomes_normalised_state(spark: SparkSession, data_dir: str) -> Data
     normal = F.upper(F.trim(F.col(STATE)))
     s = silver(spark, data_dir).withColumn("UF", F.when(normal.isin(codes.STATE_CODES), normal))
     return M.aggregate(s, [WEEK, "UF", BAND], ["casos", "obitos"])
+
+
+def severity_by_comorbidity_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, deaths and intensive care by age band and number of comorbidities, with
+    death and intensive-care shares: how risk grows with accumulated conditions."""
+    out = silver(spark, data_dir).groupBy(BAND, "QTD_COMORBIDADES").agg(
+        _rows().alias("linhas"), M.MEASURES["obitos"]().alias("obitos"), M.MEASURES["casos_uti"]().alias("casos_uti")
+    )
+    return out.withColumns({
+        "share_obito": F.col("obitos") / F.col("linhas"),
+        "share_uti": F.col("casos_uti") / F.col("linhas"),
+    })
+
+
+def age_distribution_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per outcome class and five-year age group (0-4, 5-9, ... 120)."""
+    s = silver(spark, data_dir).select(
+        outcome_class().alias("classe"), (F.floor(F.col("NU_IDADE_N") / 5) * 5).cast("int").alias("idade_de")
+    )
+    return s.groupBy("classe", "idade_de").agg(_rows().alias("linhas"))

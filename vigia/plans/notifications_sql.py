@@ -354,3 +354,15 @@ SELECT SEM_NOT,
   FAIXA_ETARIA, {CASES} AS casos, {DEATHS} AS obitos
 FROM silver GROUP BY ALL
 """
+
+SEVERITY_BY_COMORBIDITY_COUNT_SQL = SILVER_CTE + f"""
+SELECT FAIXA_ETARIA, QTD_COMORBIDADES, count(*) AS linhas, {DEATHS} AS obitos,
+  CAST(sum(UTI_BIN) AS BIGINT) AS casos_uti, obitos / linhas AS share_obito, casos_uti / linhas AS share_uti
+FROM silver GROUP BY ALL
+"""
+
+AGE_DISTRIBUTION_SQL = SILVER_CTE + """
+SELECT CASE WHEN EVOLUCAO IN (2, 3) THEN 'obito' WHEN EVOLUCAO IN (1, 9) THEN 'caso' ELSE 'outro' END AS classe,
+  CAST(floor(NU_IDADE_N / 5) * 5 AS INTEGER) AS idade_de, count(*) AS linhas
+FROM silver GROUP BY ALL
+"""

@@ -56,6 +56,8 @@ def task_ends(lines: DataFrame) -> DataFrame:
         e["Stage Attempt ID"].alias("stage_attempt"),
         e["Task End Reason"]["Reason"].alias("reason"),
         e["Task Info"]["Host"].alias("host"),
+        e["Task Info"]["Launch Time"].alias("launch_time"),
+        e["Task Info"]["Finish Time"].alias("finish_time"),
         e["Task Metrics"]["Executor Run Time"].alias("run_time"),
         E.metric(e, ["Memory Bytes Spilled"]).alias("memory_bytes_spilled"),
         *metrics,
