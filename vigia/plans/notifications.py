@@ -149,9 +149,7 @@ def export_mart_csv(spark: SparkSession, data_dir: str, path: str | None = None)
     folder read back. Values keep their spaces (the writer would trim them by default)."""
     path = path or fresh_dir(spark, "csv") + "/ouro_principal_csv"
     df = M.mart(silver(spark, data_dir), "ouro_principal")
-    df.write.mode("overwrite").options(
-        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
-    ).csv(path)
+    save_csv(df, path, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     # The writer quotes an empty string ("") and leaves NULL unquoted and empty. On read,
     # a quoted empty field becomes NULL only if it equals nullValue, so nullValue is set
     # to a control character that never occurs; unquoted empty fields still read as NULL.

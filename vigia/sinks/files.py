@@ -15,9 +15,10 @@ def save_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by
     writer.parquet(path)
 
 
-def save_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
-    """Write a CSV folder: comma separated, optional header line."""
-    df.write.mode(mode).csv(path, header=header)
+def save_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True, **options: str) -> None:
+    """Write a CSV folder: comma separated, optional header line; extra writer options
+    (for instance keeping surrounding spaces) pass through."""
+    df.write.mode(mode).options(**options).csv(path, header=header)
 
 
 def publish_mart(df: DataFrame, path: str, sort_by: Sequence[str] = (), fmt: str = "parquet",
