@@ -11,6 +11,8 @@ import re
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from vigia.plans import run_metrics as RM
 
@@ -268,3 +270,24 @@ def test_stage_duration_spread_matches_plain_python(spark, data_root, folder):
         sd = math.sqrt(sum((v - mean) ** 2 for v in values) / len(values))
         assert (r.execucoes, r.minimo, r.maximo) == (len(values), min(values), max(values))
         assert math.isclose(r.media, mean) and math.isclose(r.desvio, sd, abs_tol=1e-6)
+
+
+# Made-up report text for the test: random fragments around arrows, signs, commas,
+# exponents, annotations, tabs and non-ASCII letters.
+PIECES = st.sampled_from(["=>", " ", "\t", "(", ")", ",", ".", "-", "+", "e", "E", "1", "23", "0", "x", "é", "nan",
+                          "_", "inf", "999999999999999999999", "ms", "k"])
+LINE = st.lists(PIECES, max_size=8).map("".join)
+BODY = st.lists(LINE, max_size=8).flatmap(
+    lambda lines: st.sampled_from(["\n", "\r\n", "\r"]).map(lambda sep: sep.join(lines)))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(BODY, min_size=1, max_size=4))
+def test_random_reports_match_plain_python(spark, tmp_path_factory, bodies):
+    folder = tmp_path_factory.mktemp("fuzz")
+    write_table(folder, "report_files", [_file(f"r{i}.txt", b) for i, b in enumerate(bodies)])
+    want = sorted((f"r{i}.txt", k, *v) for i, b in enumerate(bodies) for k, v in py_record(b).items())
+    got = sorted(tuple(r) for r in RM.report_records(spark, str(folder)).collect())
+    assert [g[:4] + g[5:] for g in got] == [w[:4] + w[5:] for w in want]
+    for g, w in zip(got, want):
+        assert (g[4] is None and w[4] is None) or math.isclose(g[4], w[4], rel_tol=1e-12)
