@@ -90,3 +90,13 @@ def test_record_folder_and_means(spark, tmp_path):
     means = {r.key: (r.mean, r.n_runs) for r in mean_across_runs(runs, filter_numeric_metrics(
         select_run_range(entries))).collect()}
     assert means == {"a": (3.0, 2), "c": (0.5, 2)}
+
+
+def test_folder_names_with_spaces_and_accents(spark, tmp_path):
+    folder = str(tmp_path)
+    _write(folder, "my report+1_exec001.txt", "a => 1\n")
+    _write(folder, "relatório_exec002.txt", "b => 2\n")
+    _write(folder, "empty one_exec003.txt", "")
+    files = {r.path: r.body for r in read_folder(spark, folder, ".txt").collect()}
+    assert files == {"my report+1_exec001.txt": "a => 1\n", "relatório_exec002.txt": "b => 2\n",
+                     "empty one_exec003.txt": ""}

@@ -97,3 +97,12 @@ def test_event_log_totals_skip_bad_lines_and_restart(spark, tmp_path):
     _run(SR.start_event_log_totals(spark, str(landing), table, ckpt))
     (row,) = SR.read_event_log_totals(spark, table).collect()
     assert (row.app_id, row.tasks, row.executor_run_time, row.jvm_gc_time) == ("app-1", 2, 15, 2)
+
+
+def test_report_ingest_keeps_plain_file_names(spark, tmp_path):
+    folder = tmp_path / "reports"
+    folder.mkdir()
+    (folder / "stage metrics+x_exec001.txt").write_text("k => 1\n", encoding="utf-8")
+    table, ckpt = str(tmp_path / "records"), str(tmp_path / "ck")
+    _run(SR.start_report_ingest(spark, str(folder), table, ckpt))
+    assert [r.file_name for r in SR.read_report_records(spark, table).collect()] == ["stage metrics+x_exec001.txt"]
