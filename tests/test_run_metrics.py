@@ -291,3 +291,39 @@ def test_random_reports_match_plain_python(spark, tmp_path_factory, bodies):
     assert [g[:4] + g[5:] for g in got] == [w[:4] + w[5:] for w in want]
     for g, w in zip(got, want):
         assert (g[4] is None and w[4] is None) or math.isclose(g[4], w[4], rel_tol=1e-12)
+
+
+# Made-up run records for the test: random flat objects, sometimes with a repeated key,
+# sometimes broken or not an object.
+SCALAR = st.one_of(
+    st.integers(-(2**70), 2**70), st.floats(allow_nan=False, allow_infinity=False, width=64), st.booleans(),
+    st.none(), st.text(alphabet="abcé 1\"\\", max_size=5), st.just([1, 2]), st.just({"x": 1}),
+)
+OBJECT = st.dictionaries(st.text(alphabet="abcdé", min_size=1, max_size=3), SCALAR, max_size=5)
+
+
+def _record_text(obj: dict, repeat: bool, damage: str) -> str:
+    body = json.dumps(obj, ensure_ascii=False)
+    if repeat and obj:
+        k = next(iter(obj))
+        body = body[:-1] + ", " + json.dumps(k, ensure_ascii=False) + ": 7}"
+    if damage == "truncate":
+        body = body[:-1]
+    elif damage == "array":
+        body = "[" + body + "]"
+    return body
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(OBJECT, st.booleans(), st.sampled_from(["", "", "", "truncate", "array"])),
+                min_size=1, max_size=5))
+def test_random_run_records_match_plain_python(spark, tmp_path_factory, records):
+    folder = tmp_path_factory.mktemp("records")
+    bodies = [_record_text(obj, rep, dmg) for obj, rep, dmg in records]
+    write_table(folder, "run_records", [_file(f"p_exec{i + 1:03d}.json", b) for i, b in enumerate(bodies)])
+    want = sorted((f"p_exec{i + 1:03d}.json", k, *v) for i, b in enumerate(bodies)
+                  for k, v in (_py_entries(b) or {}).items())
+    got = sorted(tuple(r) for r in RM.scan_run_json(spark, str(folder)).collect())
+    assert [(g[0], g[1], g[2], g[4]) for g in got] == [(w[0], w[1], w[2], w[4]) for w in want]
+    for g, w in zip(got, want):
+        assert (g[3] is None and w[3] is None) or math.isclose(g[3], w[3], rel_tol=1e-12, abs_tol=1e-300)
