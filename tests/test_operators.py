@@ -100,3 +100,11 @@ def test_folder_names_with_spaces_and_accents(spark, tmp_path):
     files = {r.path: r.body for r in read_folder(spark, folder, ".txt").collect()}
     assert files == {"my report+1_exec001.txt": "a => 1\n", "relatório_exec002.txt": "b => 2\n",
                      "empty one_exec003.txt": ""}
+
+
+def test_repeated_keys_without_setup(spark, tmp_path):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    folder = str(tmp_path)
+    _write(folder, "q_exec001.json", '{"a": 1, "a": 5}')
+    got = [(r.key, r.number) for r in scan_run_json(spark, folder).collect()]
+    assert got == [("a", 5.0)]

@@ -37,7 +37,9 @@ def json_files(files: DataFrame) -> DataFrame:
     """Top-level ``.json`` files, parsed: (file_name, modified_at, body, doc, motivo).
 
     doc is the parsed variant when the body is exactly one JSON object, else NULL;
-    motivo says why not: 'empty', 'not_object' or 'invalid'."""
+    motivo says why not: 'empty', 'not_object' or 'invalid'. A repeated key keeps its
+    last value (the session is set to allow repeated keys when parsing)."""
+    allow_repeated_keys(files.sparkSession)
     body = F.regexp_replace(F.col("body"), _WS, "")
     doc = F.try_parse_json(body)
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)) & body.endswith("}")
