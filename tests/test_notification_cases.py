@@ -188,3 +188,27 @@ def test_resume_replaces_half_written_unit(spark, tmp_path):
     assert counts == {"u0": 10, "u1": 10, "u2": 10}
     load_units_resumable(spark, src, bronze_dir, done_dir)
     assert spark.read.parquet(bronze_dir).count() == 30
+
+
+def test_delay_and_task_time_quantiles_within_one_percent(spark, data_root):
+    from tests.conftest import duck
+
+    d = f"{data_root}/sf0.1"
+    delays = N._delay_days(N.silver(spark, d)).select(codes.STATE, "atraso").toPandas()
+    for r in N.approx_delay_quantiles_by_state(spark, d).collect():
+        values = delays[delays.SG_UF_NOT == r.SG_UF_NOT].atraso.tolist()
+        assert r.linhas == len(values)
+        assert _rank_ok(values, r.p50, 0.5) and _rank_ok(values, r.p90, 0.9)
+    con = duck(d)
+    times = con.sql("""
+        SELECT regexp_replace(split_part(path, '/', 1), '^eventlog_v2_', '') AS app_id,
+               CAST(json_extract(line, '$."Task Metrics"."Executor Run Time"') AS BIGINT) AS t
+        FROM event_log_lines
+        WHERE json_valid(line) AND json_extract_string(line, '$.Event') = 'SparkListenerTaskEnd'
+          AND json_extract_string(line, '$."Task End Reason".Reason') = 'Success'
+    """).df().dropna()
+    for r in EL.approx_task_time_percentiles(spark, d).collect():
+        values = times[times.app_id == r.app_id].t.tolist()
+        assert r.tasks == len(values) and r.maximo == max(values)
+        for f, q in [(0.5, r.p50), (0.95, r.p95), (0.99, r.p99)]:
+            assert _rank_ok(values, q, f)
