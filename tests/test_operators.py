@@ -108,3 +108,33 @@ def test_repeated_keys_without_setup(spark, tmp_path):
     _write(folder, "q_exec001.json", '{"a": 1, "a": 5}')
     got = [(r.key, r.number) for r in scan_run_json(spark, folder).collect()]
     assert got == [("a", 5.0)]
+
+
+def test_extracts_with_different_schemas_union(spark, tmp_path):
+    from vigia.functions import codes
+    from vigia.sources.notifications import scan_parquet_extracts
+
+    required = [c for c in codes.SOURCE_COLUMNS if c not in codes.OPTIONAL_COLUMNS]
+    as_text = ", ".join(f"{c} string" for c in required)
+    # First extract: every code as text; second: integer codes plus one symptom column.
+    text_values = {"NU_NOTIFIC": "1", "DT_NOTIFIC": "2024-01-01", "SEM_NOT": "3", "SG_UF_NOT": "SP", "NU_IDADE_N": "40"}
+    first = spark.createDataFrame(
+        [(1, "a.parquet", *[text_values.get(c, "1") for c in required])],
+        f"row_id bigint, extract_file string, {as_text}",
+    )
+    int_cols = [c for c in required if c not in codes.TEXT_COLUMNS]
+    int_values = {"SEM_NOT": 4, "NU_IDADE_N": 50}
+    second = spark.createDataFrame(
+        [(2, "b.parquet", "2", "2024-01-02", "RJ", *[int_values.get(c, 1) for c in int_cols], 1)],
+        "row_id bigint, extract_file string, NU_NOTIFIC string, DT_NOTIFIC string, SG_UF_NOT string, "
+        + ", ".join(f"{c} int" for c in int_cols) + ", FEBRE int",
+    )
+    p1, p2 = str(tmp_path / "a"), str(tmp_path / "b")
+    first.write.parquet(p1)
+    second.write.parquet(p2)
+    bronze = scan_parquet_extracts(spark, [p1, p2])
+    rows = {r.row_id: r for r in bronze.collect()}
+    assert len(bronze.columns) == 2 + len(codes.SOURCE_COLUMNS)
+    assert (rows[1].SEM_NOT, rows[1].NU_IDADE_N, rows[1].FEBRE) == (3, 40, None)
+    assert (rows[2].SEM_NOT, rows[2].NU_IDADE_N, rows[2].FEBRE) == (4, 50, 1)
+    assert bronze.schema["EVOLUCAO"].dataType.simpleString() == "int"
