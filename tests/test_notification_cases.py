@@ -212,3 +212,17 @@ def test_delay_and_task_time_quantiles_within_one_percent(spark, data_root):
         assert r.tasks == len(values) and r.maximo == max(values)
         for f, q in [(0.5, r.p50), (0.95, r.p95), (0.99, r.p99)]:
             assert _rank_ok(values, q, f)
+
+
+def test_analyses_can_read_stored_silver(spark, sf001, tmp_path):
+    path = str(tmp_path / "silver.parquet")
+    N.publish_silver_partitioned(spark, sf001, path=path)
+    fresh = {tuple(r) for r in N.mart_outcomes(spark, sf001).collect()}
+    spark.conf.set(N.SILVER_PATH_CONF, path)
+    try:
+        stored = {tuple(r) for r in N.mart_outcomes(spark, sf001).collect()}
+        years = {tuple(r) for r in N.vaccination_status_by_year(spark, sf001).collect()}
+    finally:
+        spark.conf.unset(N.SILVER_PATH_CONF)
+    assert stored == fresh
+    assert years == {tuple(r) for r in N.vaccination_status_by_year(spark, sf001).collect()}

@@ -27,8 +27,18 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_parquet_extracts(spark, table_path(data_dir, TABLE))
 
 
+SILVER_PATH_CONF = "vigia.silver.path"
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver notifications (see ``vigia.operators.silver``)."""
+    """Silver notifications (see ``vigia.operators.silver``).
+
+    When the session sets ``vigia.silver.path`` to a stored silver table (as written
+    by ``publish_silver_partitioned``), analyses read it instead of deduplicating the
+    extracts again; its ANO partitions let year filters skip whole folders."""
+    stored = spark.conf.get(SILVER_PATH_CONF, None)
+    if stored:
+        return spark.read.parquet(stored)
     return to_silver(bronze(spark, data_dir))
 
 
@@ -162,7 +172,7 @@ def publish_silver_partitioned(spark: SparkSession, data_dir: str, path: str | N
     """Write silver as Parquet partitioned by ANO (NULL years in their own partition)
     and return the rows written per year, counted from the written table."""
     path = path or fresh_dir(spark, "silver") + "/silver.parquet"
-    save_parquet(silver(spark, data_dir), path, partition_by=[YEAR])
+    save_parquet(to_silver(bronze(spark, data_dir)), path, partition_by=[YEAR])
     return spark.read.parquet(path).groupBy(YEAR).agg(_rows().alias("linhas"))
 
 
