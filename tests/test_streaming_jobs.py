@@ -106,3 +106,23 @@ def test_report_ingest_keeps_plain_file_names(spark, tmp_path):
     table, ckpt = str(tmp_path / "records"), str(tmp_path / "ck")
     _run(SR.start_report_ingest(spark, str(folder), table, ckpt))
     assert [r.file_name for r in SR.read_report_records(spark, table).collect()] == ["stage metrics+x_exec001.txt"]
+
+
+def test_upsert_rewrites_only_touched_weeks(spark, tmp_path):
+    from vigia.operators.incremental import merge_into_silver, save_silver_for_upserts
+    from vigia.plans import notifications as N
+
+    old = [_row(1, "a", 1, "SP", 30, 1, 10), _row(2, "b", 2, "SP", 30, 1, 10), _row(3, "c", 2, "RJ", 30, 9, 10)]
+    new = [_row(4, "b", 2, "SP", 30, 2, 20), _row(5, "c", 2, "RJ", 30, 2, 1), _row(6, "c", 2, "RJ", 130, 2, 30),
+           _row(7, "d", 2, "SP", 30, 1, 20)]
+    old_dir, new_dir, all_dir = (tmp_path / "old", tmp_path / "new", tmp_path / "all")
+    for folder, rows in [(old_dir, old), (new_dir, new), (all_dir, old + new)]:
+        folder.mkdir()
+        write_notifications(folder, rows)
+    path = str(tmp_path / "silver")
+    save_silver_for_upserts(N.silver(spark, str(old_dir)), path)
+    week1 = sorted(os.listdir(f"{path}/SEM_NOT=1"))
+    merged = merge_into_silver(spark, path, N.bronze(spark, str(new_dir)))
+    assert sorted(os.listdir(f"{path}/SEM_NOT=1")) == week1
+    got = {r.row_id: r.EVOLUCAO for r in merged.collect()}
+    assert got == {r.row_id: r.EVOLUCAO for r in N.silver(spark, str(all_dir)).collect()} == {1: 1, 4: 2, 3: 9, 7: 1}

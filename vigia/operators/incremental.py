@@ -10,21 +10,37 @@ from vigia.operators.quality import keep_latest, valid_rows
 from vigia.session import checkpoint_dir
 
 
+WEEK = "SEM_NOT"
+
+
+def save_silver_for_upserts(silver: DataFrame, silver_path: str) -> None:
+    """Store silver partitioned by week, the layout ``merge_into_silver`` updates."""
+    silver.write.mode("overwrite").partitionBy(WEEK).parquet(silver_path)
+
+
 def merge_into_silver(spark: SparkSession, silver_path: str, new_bronze: DataFrame) -> DataFrame:
-    """Upsert newly landed rows into a stored silver table, in place.
+    """Upsert newly landed rows into a stored silver table (partitioned by week), in
+    place.
 
     Valid new rows compete with the stored survivor of their (NU_NOTIFIC, SEM_NOT): the
     latest (ingested_at, row_id) wins, so a newer copy replaces it and an older late
-    copy does not; invalid rows change nothing and untouched keys keep their row. The
-    merged result is checkpointed to the shared checkpoint folder before the overwrite,
-    which cuts its lineage to the files being replaced."""
+    copy does not; invalid rows change nothing and untouched keys keep their row.
+    The week is part of the key, so only the weeks present among the new valid rows
+    can change: just those week folders are read and rewritten (dynamic partition
+    overwrite). The merged weeks are checkpointed to the shared checkpoint folder
+    before the overwrite, which cuts their lineage to the files being replaced."""
     checkpoint_dir(spark)
     stored = spark.read.parquet(silver_path)
     base_cols = [c for c in stored.columns if c not in silver_features()]
     incoming = valid_rows(new_bronze).select(*base_cols)
-    merged = keep_latest(stored.select(*base_cols).unionByName(incoming)).withColumns(silver_features())
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(silver_path)
+    # Distinct supplied weeks: at most 54 values, whatever the size of the release.
+    weeks = [r[0] for r in incoming.select(WEEK).distinct().collect()]
+    if weeks:
+        touched = stored.where(F.col(WEEK).isin(weeks)).select(*base_cols)
+        merged = keep_latest(touched.unionByName(incoming)).withColumns(silver_features())
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(WEEK).parquet(silver_path))
     return spark.read.parquet(silver_path)
 
 

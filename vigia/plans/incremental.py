@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.operators.incremental import load_units_resumable, merge_into_silver
+from vigia.operators.incremental import load_units_resumable, merge_into_silver, save_silver_for_upserts
 from vigia.operators.silver import clean_notifications as to_silver
 from vigia.plans.notifications import bronze
 from vigia.session import fresh_dir
-from vigia.sinks.files import save_parquet
 
 UPSERT_CUTOFF = "2024-01-01 00:00:00"
 
@@ -21,7 +20,7 @@ def incremental_silver_upsert(spark: SparkSession, data_dir: str, cutoff: str =
     b = bronze(spark, data_dir)
     before = F.col("ingested_at") < F.to_timestamp(F.lit(cutoff))
     silver_path = silver_path or fresh_dir(spark, "silver_upsert") + "/silver.parquet"
-    save_parquet(to_silver(b.where(before)), silver_path)
+    save_silver_for_upserts(to_silver(b.where(before)), silver_path)
     merged = merge_into_silver(spark, silver_path, b.where(~before))
     return merged.select("row_id", "NU_NOTIFIC", "SEM_NOT", "EVOLUCAO", "ingested_at")
 
