@@ -1,5 +1,5 @@
 """Report parsing and run-record jobs: hand-built cases, and a plain-Python parser
-applied to every report and record of the test tables as a brute-force reference."""
+applied to every report and record of the test tables as a brute-force check."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the event-log jobs return, over a view
+"""Expected-result SQL (DuckDB dialect) stating what the event-log jobs return, over a view
 named ``event_log_lines``."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the notification jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the notification jobs return.
 
 Each constant is a self-contained query over a view named ``notifications``; the
 tests compare the Spark jobs with them. They are plain SQL over one table, written
