@@ -2,7 +2,7 @@
 
 Repeated runs of one configuration share a prefix; a run is ``<prefix>_exec<NNN>``.
 Means over runs divide by the number of runs found, so a run that lacks a metric, or
-holds text for it, counts as 0 - the way the original averaging treated them.
+holds text for it, counts as 0.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from vigia.sinks.json import sink_run_json, sink_summary_json
 from vigia.sources import reports as RS
 from vigia.sources import run_records as RR
 
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.report_files(spark.read.parquet(table_path(data_dir, "report_files")))
 
@@ -56,18 +57,21 @@ def report_text_to_json(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _report_runs(reports: DataFrame) -> DataFrame:
-    """Reports that are runs 1 to 5 of a prefix, empty ones included."""
+    """Reports that are runs 1 to 5 of a prefix, empty ones included, with their
+    prefix and run next to the body."""
     r = reports.withColumn("_r", run_parts(F.col("file_name"))).where(F.col("_r").isNotNull())
-    return select_run_range(r.select("file_name", "_r.prefix", "_r.run"))
+    return select_run_range(r.select("file_name", "body", "_r.prefix", "_r.run"))
 
 
 def reports_to_run_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From text reports to per-prefix metric means over runs 1 to 5, in one job."""
-    reports = _reports(spark, data_dir)
-    runs = _report_runs(reports)
-    records = RS.typed_records(RS.report_lines(reports.join(runs.select("file_name"), "file_name", "left_semi")))
-    values = records.where(F.col("kind").isin("long", "double")).join(runs, "file_name").select(
-        "prefix", "key", F.coalesce(F.col("long_value").cast("double"), F.col("double_value")).alias("value")
+    """From text reports to per-prefix metric means over runs 1 to 5, in one job.
+    The prefix is read back from each record's file name, so no join with the run
+    list is needed to attach it."""
+    runs = _report_runs(_reports(spark, data_dir))
+    records = RS.typed_records(RS.report_lines(runs))
+    values = records.where(F.col("kind").isin("long", "double")).select(
+        run_parts(F.col("file_name"))["prefix"].alias("prefix"), "key",
+        F.coalesce(F.col("long_value").cast("double"), F.col("double_value")).alias("value"),
     )
     return mean_across_runs(runs, values)
 
@@ -217,12 +221,13 @@ def metric_spread_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_duration_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of each listed stage duration over runs 1 to 5 of a report prefix: runs
     listing it, minimum, maximum, mean and population standard deviation (ms)."""
-    reports = _reports(spark, data_dir)
-    runs = _report_runs(reports)
     pattern = r"^Stage (\d+) duration$"
-    records = RS.typed_records(RS.report_lines(reports.join(runs.select("file_name"), "file_name", "left_semi")))
-    stages = records.where(F.col("key").rlike(pattern) & (F.col("kind") == "long")).join(runs, "file_name")
-    return stages.groupBy("prefix", F.regexp_extract("key", pattern, 1).try_cast("int").alias("stage")).agg(
+    records = RS.typed_records(RS.report_lines(_report_runs(_reports(spark, data_dir))))
+    stages = records.where(F.col("key").rlike(pattern) & (F.col("kind") == "long"))
+    return stages.groupBy(
+        run_parts(F.col("file_name"))["prefix"].alias("prefix"),
+        F.regexp_extract("key", pattern, 1).try_cast("int").alias("stage"),
+    ).agg(
         F.count(F.lit(1)).alias("execucoes"), F.min("long_value").alias("minimo"), F.max("long_value").alias("maximo"),
         F.avg("long_value").alias("media"), F.stddev_pop("long_value").alias("desvio"),
     )
