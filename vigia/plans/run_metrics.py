@@ -89,19 +89,22 @@ def metric_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_parse_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report: lines, arrow lines, repeated key lines, final text values and
-    whether the body holds a CR."""
+    whether the body holds a CR.
+
+    One aggregate per (report, key) gives the key's line count and final kind, a
+    second per report sums them; the line count and CR flag come from the body
+    itself, so the only join is between two one-row-per-report tables."""
     reports = _reports(spark, data_dir)
-    lines = RS.report_lines(reports)
-    keyed = RS.extract_key_values(lines)
-    per_key = keyed.groupBy("file_name", "key").agg(F.count(F.lit(1)).alias("_n"))
-    final = RS.typed_records(lines)
+    typed = RS.type_metric_values(RS.extract_key_values(RS.report_lines(reports)))
+    per_key = typed.groupBy("file_name", "key").agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by("kind", "line_no").alias("_kind")
+    )
     per_report = per_key.groupBy("file_name").agg(
-        F.sum("_n").alias("com_seta"), F.count(F.lit(1)).alias("_keys")
+        F.sum("_n").alias("com_seta"), F.count(F.lit(1)).alias("_keys"), F.count_if(F.col("_kind") == "text").alias("textos")
     )
-    texts = final.groupBy("file_name").agg(F.count_if(F.col("kind") == "text").alias("textos"))
     base = reports.select("file_name", line_count(F.col("body")).cast("long").alias("linhas"),
                           F.col("body").contains("\r").alias("crlf"))
-    out = base.join(per_report, "file_name", "left").join(texts, "file_name", "left")
+    out = base.join(per_report, "file_name", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "file_name", "linhas",
