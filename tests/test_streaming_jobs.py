@@ -126,3 +126,19 @@ def test_upsert_rewrites_only_touched_weeks(spark, tmp_path):
     assert sorted(os.listdir(f"{path}/SEM_NOT=1")) == week1
     got = {r.row_id: r.EVOLUCAO for r in merged.collect()}
     assert got == {r.row_id: r.EVOLUCAO for r in N.silver(spark, str(all_dir)).collect()} == {1: 1, 4: 2, 3: 9, 7: 1}
+
+
+def test_tables_readable_before_any_input(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    schema = _land(spark, str(tmp_path / "probe"), "p", [_row(1, "a", 1, "SP", 30, 1, 0)])
+    _run(SN.start_silver(spark, str(landing), schema, str(tmp_path / "silver"), str(tmp_path / "ck1")))
+    _run(SN.start_weekly_outcomes(spark, str(landing), schema, str(tmp_path / "mart"), str(tmp_path / "ck2")))
+    reports = tmp_path / "reports"
+    reports.mkdir()
+    _run(SR.start_report_ingest(spark, str(reports), str(tmp_path / "records"), str(tmp_path / "ck3")))
+    _run(SR.start_event_log_totals(spark, str(landing), str(tmp_path / "totals"), str(tmp_path / "ck4")))
+    assert SN.read_silver(spark, str(tmp_path / "silver")).count() == 0
+    assert SN.read_weekly_outcomes(spark, str(tmp_path / "mart")).count() == 0
+    assert SR.read_report_records(spark, str(tmp_path / "records")).count() == 0
+    assert SR.read_event_log_totals(spark, str(tmp_path / "totals")).count() == 0

@@ -15,7 +15,7 @@ from vigia.functions import codes
 from vigia.functions.features import age_band, silver_features
 from vigia.operators.quality import DEDUP_KEYS, keep_latest, valid_rows
 from vigia.sources.notifications import conform_bronze
-from vigia.streaming.changelog import BATCH, batch_writer, read_changes
+from vigia.streaming.changelog import BATCH, batch_writer, read_changes, seed
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -44,6 +44,7 @@ def start_silver(spark: SparkSession, landing_dir: str, schema: T.StructType, ta
         .agg(F.max_by(F.struct(*cols), F.struct("ingested_at", "row_id")).alias("_s"))
         .select("_s.*")
     )
+    seed(spark, table_dir, survivors.schema)
     writer = survivors.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -123,6 +124,7 @@ def start_weekly_outcomes(spark: SparkSession, landing_dir: str, schema: T.Struc
     deltas = valid.groupBy(*DEDUP_KEYS).applyInPandasWithState(
         _survivor_changes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    seed(spark, table_dir, _sum_deltas(spark.createDataFrame([], _DELTA_SCHEMA)).schema)
     writer = deltas.writeStream.outputMode("append").foreachBatch(batch_writer(table_dir, _sum_deltas))
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
