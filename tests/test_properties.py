@@ -74,3 +74,18 @@ def test_silver_and_mart_invariants(spark, tmp_path_factory, rows):
         direct = {tuple(r) for r in M.mart(silver, name).collect()}
         shared = {tuple(r) for r in M.mart_from_base(base_marts, name).collect()}
         assert direct == shared, name
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(0, 6), min_size=0, max_size=30), st.integers(1, 5))
+def test_top_k_with_ties_matches_brute_force(spark, values, k):
+    from vigia.operators.ranking import top_k_with_ties
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
+    got = {(r.id, r.rank) for r in top_k_with_ties(df, "v", k).collect()}
+    want = set()
+    for i, v in enumerate(values):
+        rank = 1 + sum(other > v for other in values)
+        if rank <= k:
+            want.add((i, rank))
+    assert got == want
