@@ -26,10 +26,13 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up as described above."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or _conf(spark, "spark.checkpoint.dir")
-    if current:
-        return current.rstrip("/")
-    output_root(spark)
+    if not sc.getCheckpointDir():
+        configured = _conf(spark, "spark.checkpoint.dir")
+        if configured:
+            # The session names the shared folder but the context has not applied it.
+            sc.setCheckpointDir(configured)
+        else:
+            output_root(spark)
     return sc.getCheckpointDir().rstrip("/")
 
 
