@@ -75,13 +75,18 @@ def _signatures(fp: Column, max_distance: int) -> Column:
     return F.array(*variants)
 
 
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits; of a signed number NumPy would count the bits of its absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _bucket_links(fps: np.ndarray, max_distance: int) -> list[np.ndarray]:
     """Links that span each group of near fingerprints in one bucket: fewer than its rows."""
     left, links = fps, []
     while len(left) > 1:
         front, left = left[:1], left[1:]
         while len(front) and len(left):
-            near = np.bitwise_count(left ^ front[0]) <= max_distance
+            near = _distance(left, front[0]) <= max_distance
             found, left = left[near], left[~near]
             links.append(np.stack([np.broadcast_to(front[0], found.shape), found]))
             front = np.concatenate([front[1:], found])
@@ -100,7 +105,7 @@ def _links(keys: np.ndarray, fps: np.ndarray, max_distance: int) -> np.ndarray:
         same = np.flatnonzero((keys[step:] == keys[:-step]) & small[step:])
         if not len(same):
             break
-        near = np.bitwise_count(fps[same] ^ fps[same + step]) <= max_distance
+        near = _distance(fps[same], fps[same + step]) <= max_distance
         links.append(np.stack([fps[same[near]], fps[same[near] + step]]))
     found = np.concatenate(links, axis=1) if links else np.empty((2, 0), np.int64)
     return np.unique(np.sort(found, axis=0), axis=1)
@@ -168,7 +173,8 @@ def near_duplicate_groups(
     of a group is. Other columns are ignored.
     """
     rows = _grouped(docs, id_column, text_column, shingle_words, max_distance)
-    lowest = rows.groupBy("component").agg(F.min("id").alias("component_id"))
+    # Stored, so that the join deals out both sides itself and can split a large group.
+    lowest = stored(rows.groupBy("component").agg(F.min("id").alias("component_id")))
     return rows.join(lowest, "component").select(
         F.col("id").alias(id_column), F.col("fp").alias("fingerprint"), "component_id"
     )
