@@ -106,9 +106,11 @@ def write_archives(
         F.coalesce(url_column, F.lit("")).alias("url"),
         F.coalesce(payload_column, F.lit("")).alias("payload"),
     )
+    # Ids are drawn by themselves, so that no task sends payloads that are not used.
+    drawn = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_RECORDS).distinct()
     sample = (
-        rows.select("id", "url", F.substring("payload", 1, SAMPLE_CHARACTERS).alias("payload"))
-        .orderBy(F.xxhash64("id"), "id")
+        rows.join(F.broadcast(drawn), "id")
+        .select("id", "url", F.substring("payload", 1, SAMPLE_CHARACTERS).alias("payload"))
         .limit(SAMPLE_RECORDS)
         .collect()
     )

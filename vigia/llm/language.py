@@ -40,12 +40,21 @@ def learn_dictionaries(
         F.substring(text_column, 1, characters_per_document).alias("sample"),
         F.xxhash64(F.col(id_column), F.length(text_column)).alias("draw"),
     ).where("language is not null and sample <> ''")
-    lowest = Window.partitionBy("language").orderBy("draw", "sample")
-    chosen = rows.withColumn("place", F.row_number().over(lowest)).where(
-        F.col("place") <= documents_per_language
+    lowest = Window.partitionBy("language").orderBy("draw")
+    # Documents are drawn by themselves, so that only text that is used leaves its task.
+    drawn = (
+        rows.select("language", "draw")
+        .distinct()
+        .withColumn("place", F.row_number().over(lowest))
+        .where(F.col("place") <= documents_per_language)
+    )
+    texts = (
+        rows.join(F.broadcast(drawn), ["language", "draw"])
+        .groupBy("language", "place")
+        .agg(F.min("sample").alias("sample"))
     )
     samples: dict[str, list[str]] = {}
-    for row in chosen.orderBy("language", "place").collect():  # bounded by the two parameters
+    for row in texts.orderBy("language", "place").collect():  # bounded by the two parameters
         samples.setdefault(row["language"], []).append(row["sample"])
     return {language: _letters(" ".join(texts)) for language, texts in samples.items()}
 
