@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigia.functions.json_text import is_one_json_value
+
 CORRUPT = "_corrupt_record"
 
 _long = T.LongType()
@@ -77,12 +79,11 @@ def parse_event(line: Column) -> Column:
     return F.from_json(line, EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_json_object(line: Column, parsed: Column) -> Column:
-    """The whole line is one JSON object (a truncated line is not)."""
-    text = F.trim(line)
-    return (
-        parsed.isNotNull() & parsed[CORRUPT].isNull() & text.startswith("{") & text.endswith("}")
-    )
+def is_json_object(line: Column) -> Column:
+    """The whole line is one JSON object, whatever the types of its fields (a truncated
+    line is not)."""
+    text = F.btrim(line, F.lit(" \t\r\n"))
+    return text.startswith("{") & is_one_json_value(text)
 
 
 def metric(parsed: Column, path: list[str]) -> Column:

@@ -19,7 +19,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """(app_id, path, line_no, valid, e): e is the parsed event, NULL when invalid."""
     parsed = E.parse_event(F.col("line"))
     staged = lines.select("path", "line_no", "line", parsed.alias("_e"))
-    valid = E.is_json_object(F.col("line"), F.col("_e"))
+    valid = F.coalesce(E.is_json_object(F.col("line")), F.lit(False))
     return staged.select(
         E.app_id(F.col("path")).alias("app_id"), "path", "line_no",
         valid.alias("valid"), F.when(valid, F.col("_e")).alias("e"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.functions.json_text import is_one_json_value
 from vigia.functions.runs import run_parts, top_level
 from vigia.sources.files import read_folder
 
@@ -42,12 +43,9 @@ def json_files(files: DataFrame) -> DataFrame:
     allow_repeated_keys(files.sparkSession)
     body = F.regexp_replace(F.col("body"), _WS, "")
     doc = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)) & body.endswith("}")
-    motivo = (
-        F.when(body == "", "empty")
-        .when(doc.isNotNull() & ~is_object, "not_object")
-        .when(~is_object, "invalid")
-    )
+    valid = is_one_json_value(body) & doc.isNotNull()
+    is_object = valid & body.startswith("{")
+    motivo = F.when(body == "", "empty").when(~valid, "invalid").when(~is_object, "not_object")
     return files.where(top_level(F.col("path"), ".json")).select(
         F.col("path").alias("file_name"), "modified_at", "body",
         F.when(is_object, doc).alias("doc"), motivo.alias("motivo"),
