@@ -143,12 +143,8 @@ def test_report_json_objects(spark, tmp_path):
     ])
     out = str(tmp_path / "json")
     RM.report_text_to_json(spark, str(data), out_dir=out)
-    docs = {}
-    for part in os.listdir(out):
-        if part.startswith("json_name="):
-            texts = [open(os.path.join(out, part, f), encoding="utf-8").read()
-                     for f in os.listdir(os.path.join(out, part)) if f.startswith("part-")]
-            docs[part.split("=", 1)[1]] = "".join(texts).strip()
+    docs = {name: open(os.path.join(out, name), encoding="utf-8").read() for name in os.listdir(out)}
+    assert len(docs) == 2
     assert docs["task_metricsY-2-4_exec002.json"] == "{}"
     first = docs["task_metricsY-2-4_exec001.json"]
     assert "olá" in first
@@ -183,7 +179,7 @@ def test_mean_over_runs_divides_by_runs_found(spark, tmp_path):
     missing = {(r.prefix, r.run) for r in RM.run_missing_in_range(spark, str(data)).collect()}
     assert (p, 3) in missing and (p, 1) not in missing and ("other", 4) in missing
     summaries = os.listdir(tmp_path / "out" / "summaries")
-    assert f"summary_name={p}_media.json" in summaries
+    assert f"{p}_media.json" in summaries
 
 
 def _py_entries(body: str):

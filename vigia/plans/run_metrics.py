@@ -18,7 +18,7 @@ from vigia.operators.run_metrics import (
     mean_across_runs,
     select_run_range,
 )
-from vigia.session import fresh_dir, table_path
+from vigia.session import checkpoint_dir, fresh_dir, table_path
 from vigia.sinks.json import sink_run_json, sink_summary_json
 from vigia.sources import reports as RS
 from vigia.sources import run_records as RR
@@ -48,10 +48,11 @@ def report_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_text_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert each report into one JSON object (numbers as numbers, text as strings,
-    non-ASCII unescaped, an empty report as ``{}``) written under ``json_name=<name>.json``;
+    non-ASCII unescaped, an empty report as ``{}``) written as the file ``<name>.json``;
     returns the typed records."""
     reports = _reports(spark, data_dir)
-    records = RS.typed_records(RS.report_lines(reports))
+    checkpoint_dir(spark)
+    records = RS.typed_records(RS.report_lines(reports)).checkpoint()  # parsed once for both uses
     sink_run_json(reports, records, out_dir or fresh_dir(spark, "report_json"))
     return records
 
@@ -187,8 +188,9 @@ def mean_metrics_across_runs(spark: SparkSession, data_dir: str, out_dir: str |
     """Mean of each numeric metric over runs 1 to 5 per prefix, dividing by the runs
     found. Writes ``<prefix>_media.json`` (key to mean) per prefix with counted runs and
     the list of rejected files apart; returns (prefix, key, mean, n_runs)."""
-    counted = _counted(spark, data_dir)
-    means = mean_across_runs(counted, _numeric(counted))
+    checkpoint_dir(spark)
+    counted = _counted(spark, data_dir).select("file_name", "prefix", "run", "doc").checkpoint()
+    means = mean_across_runs(counted, _numeric(counted)).checkpoint()
     out_dir = out_dir or fresh_dir(spark, "run_means")
     sink_summary_json(counted, means, f"{out_dir}/summaries")
     invalid_run_files(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
