@@ -15,12 +15,12 @@ from vigia.functions import codes
 from vigia.functions.features import age_band, silver_features
 from vigia.operators.quality import DEDUP_KEYS, keep_latest, valid_rows
 from vigia.sources.notifications import conform_bronze
-from vigia.streaming.changelog import BATCH, batch_writer, read_changes, seed
+from vigia.streaming.changelog import ANY_AGE, BATCH, batch_writer, read_changes, seed
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Landed extract files as a stream of bronze rows, in arrival order."""
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    raw = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(landing_dir)
     return conform_bronze(raw)
 
 
