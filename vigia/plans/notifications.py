@@ -15,7 +15,7 @@ from vigia.operators.quality import is_valid, latest_with_copies, rejection_reas
 from vigia.operators.ranking import top_k_with_ties
 from vigia.operators.silver import clean_notifications as to_silver
 from vigia.session import fresh_dir, table_path
-from vigia.sinks.files import publish_mart, save_csv, save_parquet
+from vigia.sinks.files import publish_mart, save_parquet
 from vigia.sources.notifications import scan_parquet_extracts
 
 TABLE = "notifications"
@@ -27,18 +27,10 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_parquet_extracts(spark, table_path(data_dir, TABLE))
 
 
-SILVER_PATH_CONF = "vigia.silver.path"
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver notifications (see ``vigia.operators.silver``).
-
-    When the session sets ``vigia.silver.path`` to a stored silver table (as written
-    by ``publish_silver_partitioned``), analyses read it instead of deduplicating the
-    extracts again; its ANO partitions let year filters skip whole folders."""
-    stored = spark.conf.get(SILVER_PATH_CONF, None)
-    if stored:
-        return spark.read.parquet(stored)
+    """Silver notifications of the given extracts (see ``vigia.operators.silver``)."""
     return to_silver(bronze(spark, data_dir))
 
 
@@ -159,7 +151,9 @@ def export_mart_csv(spark: SparkSession, data_dir: str, path: str | None = None)
     folder read back. Values keep their spaces (the writer would trim them by default)."""
     path = path or fresh_dir(spark, "csv") + "/ouro_principal_csv"
     df = M.mart(silver(spark, data_dir), "ouro_principal")
-    save_csv(df, path, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    # One data file, so that the folder has one header line however the mart is partitioned.
+    publish_mart(df, path, fmt="csv", header="true", ignoreLeadingWhiteSpace="false",
+                 ignoreTrailingWhiteSpace="false")
     # The writer quotes an empty string ("") and leaves NULL unquoted and empty. On read,
     # a quoted empty field becomes NULL only if it equals nullValue, so nullValue is set
     # to a control character that never occurs; unquoted empty fields still read as NULL.
