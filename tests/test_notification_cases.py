@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vigia.functions import codes
 from vigia.functions.dates import date_layout, epi_week, iso_date
 from vigia.operators.incremental import load_units_resumable
+from vigia.operators.marts import mart
 from vigia.plans import analytics as AN
 from vigia.plans import event_logs as EL
 from vigia.plans import notifications as N
@@ -214,15 +215,13 @@ def test_delay_and_task_time_quantiles_within_one_percent(spark, data_root):
             assert _rank_ok(values, q, f)
 
 
-def test_analyses_can_read_stored_silver(spark, sf001, tmp_path):
+def test_marts_come_from_the_silver_they_are_given(spark, sf001, sf0001, tmp_path):
     path = str(tmp_path / "silver.parquet")
     N.publish_silver_partitioned(spark, sf001, path=path)
     fresh = {tuple(r) for r in N.mart_outcomes(spark, sf001).collect()}
-    spark.conf.set(N.SILVER_PATH_CONF, path)
-    try:
-        stored = {tuple(r) for r in N.mart_outcomes(spark, sf001).collect()}
-        years = {tuple(r) for r in N.vaccination_status_by_year(spark, sf001).collect()}
+    assert {tuple(r) for r in mart(spark.read.parquet(path), "ouro_principal").collect()} == fresh
+    spark.conf.set("vigia.silver.path", path)
+    try:  # no setting changes which extracts are read
+        assert {tuple(r) for r in N.mart_outcomes(spark, sf0001).collect()} != fresh
     finally:
-        spark.conf.unset(N.SILVER_PATH_CONF)
-    assert stored == fresh
-    assert years == {tuple(r) for r in N.vaccination_status_by_year(spark, sf001).collect()}
+        spark.conf.unset("vigia.silver.path")
