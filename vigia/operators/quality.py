@@ -52,6 +52,12 @@ def valid_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(is_valid())
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns. The hash function skips NULLs, so which columns are NULL
+    is hashed as well."""
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+
+
 def latest_first(order: Sequence[str] = ("ingested_at", "row_id")) -> list[Column]:
     """Ordering that puts the most recently landed copy first (ties: larger row_id)."""
     return [F.col(c).desc_nulls_last() for c in order]

@@ -134,3 +134,21 @@ SELECT coalesce(t.app_id, d.app_id) AS app_id, coalesce(t.stage_id, d.stage_id)
   done IS NOT NULL AS completa
 FROM t FULL OUTER JOIN d ON t.app_id = d.app_id AND t.stage_id = d.stage_id AND t.stage_attempt = d.stage_attempt
 """
+
+TASK_CONCURRENCY_SQL = EVENTS_CTE + """, tasks AS (
+  SELECT app_id, launch_time AS de, finish_time AS ate FROM te WHERE finish_time > launch_time
+), moments AS (
+  SELECT app_id, t, lead(t) OVER (PARTITION BY app_id ORDER BY t) - t AS ms
+  FROM (SELECT app_id, de AS t FROM tasks UNION SELECT app_id, ate FROM tasks)
+), busy AS (
+  SELECT m.app_id, t, any_value(ms) AS ms, count(de) AS n
+  FROM moments m LEFT JOIN tasks k ON k.app_id = m.app_id AND de <= t AND ate > t
+  GROUP BY m.app_id, t
+), totals AS (
+  SELECT app_id, count(*) AS tarefas, max(ate) - min(de) AS duracao_ms, sum(ate - de) AS trabalho FROM tasks GROUP BY app_id
+)
+SELECT app_id, tarefas, duracao_ms, max(n) AS pico, trabalho / duracao_ms AS media,
+  CAST(coalesce(sum(ms) FILTER (WHERE n = 0), 0) AS BIGINT) AS ocioso_ms,
+  CAST(coalesce(sum(ms) FILTER (WHERE n = 1), 0) AS BIGINT) AS sozinha_ms
+FROM busy JOIN totals USING (app_id) GROUP BY app_id, tarefas, duracao_ms, trabalho
+"""

@@ -11,7 +11,7 @@ from vigia.functions import codes
 from vigia.functions.dates import date_layout, epi_week, iso_date
 from vigia.functions.features import is_case, is_code, is_death, outcome_class
 from vigia.operators import marts as M
-from vigia.operators.quality import is_valid, latest_with_copies, rejection_reason, valid_rows
+from vigia.operators.quality import is_valid, latest_with_copies, rejection_reason, row_digest, valid_rows
 from vigia.operators.ranking import top_k_with_ties
 from vigia.operators.silver import clean_notifications as to_silver
 from vigia.session import fresh_dir, table_path
@@ -27,8 +27,6 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_parquet_extracts(spark, table_path(data_dir, TABLE))
 
 
-
-
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver notifications of the given extracts (see ``vigia.operators.silver``)."""
     return to_silver(bronze(spark, data_dir))
@@ -378,17 +376,15 @@ def approx_distinct_ids_by_state(spark: SparkSession, data_dir: str) -> DataFram
 
 def most_repeated_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty notification numbers found in most landed rows, ties kept."""
-    per_number = (
-        bronze(spark, data_dir).where(F.col("NU_NOTIFIC").isNotNull())
-        .groupBy("NU_NOTIFIC")
-        # Distinct weeks and states per number as sets: both domains are small (at most
-        # 54 weeks, a few dozen raw state values), so the sets stay bounded even for a
-        # placeholder number found in a tenth of all rows, and they combine map-side
-        # instead of expanding every row once per distinct count.
-        .agg(_rows().alias("linhas"), F.size(F.collect_set(WEEK)).cast("long").alias("semanas"),
-             F.size(F.collect_set(STATE)).cast("long").alias("estados"))
-    )
-    return top_k_with_ties(per_number, "linhas", 20).select("NU_NOTIFIC", "linhas", "semanas", "estados", "rank")
+    numbers = bronze(spark, data_dir).where(F.col("NU_NOTIFIC").isNotNull())
+    top = top_k_with_ties(numbers.groupBy("NU_NOTIFIC").agg(_rows().alias("linhas")), "linhas", 20)
+    # Weeks and states are looked up for the numbers kept only. Both domains are small (at most
+    # 54 weeks, a few dozen raw state values), so the sets stay bounded even for a placeholder
+    # number found in a tenth of all rows, and they combine map-side.
+    return numbers.join(top, "NU_NOTIFIC").groupBy("NU_NOTIFIC", "linhas", "rank").agg(
+        F.size(F.collect_set(WEEK)).cast("long").alias("semanas"),
+        F.size(F.collect_set(STATE)).cast("long").alias("estados"),
+    ).select("NU_NOTIFIC", "linhas", "semanas", "estados", "rank")
 
 
 def state_code_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,11 +408,11 @@ def date_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_notification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys delivered more than once among valid rows, and whether the copies differ.
 
-    Copies are all equal exactly when the smallest and largest row (compared as
-    structs of the 37 source columns, NULLs equal) coincide, so one pass of partial
-    aggregation answers it without a distinct or a self-join."""
+    Copies are all equal exactly when the smallest and largest digest of their source
+    columns coincide, so one pass of partial aggregation answers it without a distinct or a
+    self-join, and only a few bytes per row are shuffled."""
     valid = valid_rows(bronze(spark, data_dir))
-    row = F.struct(*[F.col(c) for c in codes.SOURCE_COLUMNS])
+    row = row_digest(codes.SOURCE_COLUMNS)
     return (
         valid.groupBy("NU_NOTIFIC", WEEK)
         .agg(_rows().alias("copies"), F.size(F.collect_set("EVOLUCAO")).cast("long").alias("distinct_outcomes"),

@@ -7,7 +7,7 @@ holds text for it, counts as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vigia.functions.reports import line_count
@@ -22,15 +22,16 @@ from vigia.session import checkpoint_dir, fresh_dir, table_path
 from vigia.sinks.json import sink_run_json, sink_summary_json
 from vigia.sources import reports as RS
 from vigia.sources import run_records as RR
+from vigia.sources.files import read_folder
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.report_files(spark.read.parquet(table_path(data_dir, "report_files")))
 
 
-def _run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _run_files(spark: SparkSession, data_dir: str, table: str = "run_records") -> DataFrame:
     RR.allow_repeated_keys(spark)
-    return RR.run_files(spark.read.parquet(table_path(data_dir, "run_records")))
+    return RR.run_files(spark.read.parquet(table_path(data_dir, table)))
 
 
 # ---------------------------------------------------------------- text reports
@@ -170,9 +171,20 @@ def scan_run_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return RR.entries(_run_files(spark, data_dir)).select("file_name", "key", "kind", "number", "text")
 
 
-def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
+def _valid_runs(files: DataFrame) -> DataFrame:
     """Run files 1 to 5 whose body is one valid JSON object."""
-    return select_run_range(_run_files(spark, data_dir)).where(F.col("doc").isNotNull())
+    return select_run_range(files).where(F.col("doc").isNotNull())
+
+
+def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _valid_runs(_run_files(spark, data_dir))
+
+
+def _means(files: DataFrame) -> DataFrame:
+    """Mean of each numeric metric per prefix; the files are parsed once for both uses."""
+    checkpoint_dir(files.sparkSession)
+    counted = _valid_runs(files).select("file_name", "prefix", "run", "doc").checkpoint()
+    return mean_across_runs(counted, _numeric(counted))
 
 
 def _numeric(counted: DataFrame) -> DataFrame:
@@ -236,3 +248,71 @@ def stage_duration_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("execucoes"), F.min("long_value").alias("minimo"), F.max("long_value").alias("maximo"),
         F.avg("long_value").alias("media"), F.stddev_pop("long_value").alias("desvio"),
     )
+
+
+def publish_run_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reports as JSON files, and the means of repeated runs computed from those files.
+
+    ``<report>.json`` and ``<prefix>_media.json`` lie in one new folder, where a mean takes the
+    place of a report of the same name. JSON has no infinite numbers, so they are left out.
+    Returns the folder read back, one row per file and key."""
+    out_dir = out_dir or fresh_dir(spark, "run_summaries")
+    reports = _reports(spark, data_dir)
+    checkpoint_dir(spark)
+    records = RS.typed_records(RS.report_lines(reports)).checkpoint()
+    infinite = F.abs("double_value") == float("inf")
+    sink_run_json(reports, records.where(~F.coalesce(infinite, F.lit(False))), out_dir)
+    means = _means(RR.run_files(read_folder(spark, out_dir, ".json"))).where(F.abs("mean") < float("inf")).checkpoint()
+    sink_summary_json(means, means, out_dir)
+    published = RR.entries(RR.json_files(read_folder(spark, out_dir, ".json")))
+    return published.select("file_name", "key", "number", "text")
+
+
+# ---------------------------------------------------------------- sweeps over configurations
+
+#: A change of a mean by more than this share is reported, beyond what rounding explains.
+NOTABLE_CHANGE = 0.2
+ROUNDING = 1e-9
+
+
+def _sweep_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each metric per decoded configuration; the spellings of one configuration
+    are averaged."""
+    means = _means(_run_files(spark, data_dir, "sweep_records"))
+    decoded = means.select(prefix_parts(F.col("prefix")).alias("p"), "key", "mean").select("p.*", "key", "mean")
+    known = decoded.where("kind is not null and cores is not null and tag is not null")
+    return known.groupBy("kind", "dataset", "cores", "tag", "key").agg(F.avg("mean").alias("mean"))
+
+
+def run_metric_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics whose mean changes by more than 20% from one memory size (eixo 'tag') or core
+    count (eixo 'cores') to the next one measured, all else equal."""
+    means = _sweep_means(spark, data_dir)
+    cores, tag = (Window.partitionBy("kind", "dataset", "key", fixed).orderBy(moving)
+                  for fixed, moving in (("tag", "cores"), ("cores", "tag")))
+
+    def step(axis: str, fixed: str, order: WindowSpec) -> Column:
+        return F.struct(
+            F.lit(axis).alias("eixo"), F.col(fixed).alias("fixo"), F.lag(axis).over(order).alias("de"),
+            F.col(axis).alias("para"), F.lag("mean").over(order).alias("antes"), F.col("mean").alias("depois"))
+
+    steps = means.select("kind", "dataset", "key", step("tag", "cores", tag).alias("a"), step("cores", "tag", cores).alias("b"))
+    pairs = steps.select("kind", "dataset", "key", F.explode(F.array("a", "b")).alias("s")).select("kind", "dataset", "key", "s.*")
+    before, after = F.col("antes"), F.col("depois")
+    changed = pairs.where("de is not null").withColumn("variacao", F.when(before != 0, (after - before) / F.abs(before)))
+    return changed.where((F.abs("variacao") > NOTABLE_CHANGE + ROUNDING) | ((before == 0) & (after != 0)))
+
+
+def serial_share_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elapsed time split into a part that more cores do not shorten and one they share.
+
+    Fits serial + parallel / cores to the mean elapsed times of a dataset and memory size by
+    least squares; needs two core counts."""
+    times = _sweep_means(spark, data_dir).where("key = 'elapsedTime' and cores <> 0")
+    share = F.lit(1.0) / F.col("cores")
+    fitted = times.groupBy("kind", "dataset", "tag").agg(
+        F.count("*").alias("configuracoes"), F.regr_intercept("mean", share).alias("serial_ms"),
+        F.regr_slope("mean", share).alias("paralelo_ms"),
+    ).where("configuracoes >= 2")
+    total = F.col("serial_ms") + F.col("paralelo_ms")
+    return fitted.withColumn("fracao_serial", F.when(total != 0, F.col("serial_ms") / total))

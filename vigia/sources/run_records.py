@@ -61,15 +61,16 @@ def run_files(files: DataFrame) -> DataFrame:
 
 
 def entries(runs: DataFrame) -> DataFrame:
-    """One row per top-level key of each valid record: the run columns plus
-    (key, kind, number, text). number holds numbers and booleans (1 or 0)."""
+    """One row per top-level key of each valid record: file_name, for run files prefix and
+    run, and (key, kind, number, text). number holds numbers and booleans (1 or 0)."""
+    identity = [c for c in ("file_name", "prefix", "run") if c in runs.columns]
     exploded = runs.where(F.col("doc").isNotNull()).select(
-        "file_name", "prefix", "run",
+        *identity,
         F.explode(F.col("doc").cast("map<string,variant>")).alias("key", "value"),
     )
     kind = _kind(F.col("value"))
     return exploded.select(
-        "file_name", "prefix", "run", "key", kind.alias("kind"),
+        *identity, "key", kind.alias("kind"),
         F.when(kind.isin("long", "double", "boolean"), F.try_variant_get("value", "$", "double")).alias("number"),
         F.when(kind == "text", F.try_variant_get("value", "$", "string")).alias("text"),
     )
