@@ -15,7 +15,7 @@ from vigia.operators.features import (
     derive_vaccination_status,
     derive_year,
 )
-from vigia.operators.marts import sort_by_week
+from vigia.operators.marts import mart
 from vigia.operators.quality import dedupe_notifications, filter_age_range, filter_required_fields
 from vigia.operators.run_metrics import filter_numeric_metrics, mean_across_runs, select_run_range
 from vigia.sources.reports import scan_report_lines
@@ -51,8 +51,9 @@ def test_filters_and_dedup(spark):
     kept = filter_required_fields(filter_age_range(df))
     assert sorted(r.row_id for r in kept.collect()) == [1, 2, 5, 6]
     assert sorted(r.row_id for r in dedupe_notifications(kept).collect()) == [2, 6]
-    weeks = sort_by_week(spark.createDataFrame([(3,), (1,), (2,)], "SEM_NOT int"))
-    assert [r.SEM_NOT for r in weeks.coalesce(1).collect()] == [1, 2, 3]
+    weeks = mart(spark.createDataFrame([(3, "SP", "idoso", 1), (1, "SP", "idoso", 1), (2, "SP", "idoso", 1)],
+                                       "SEM_NOT int, SG_UF_NOT string, FAIXA_ETARIA string, EVOLUCAO int"), "ouro_principal")
+    assert [r.SEM_NOT for r in weeks.collect()] == [1, 2, 3]
 
 
 def _write(folder, name, body: str) -> None:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pandas as pd
 
 from tests.test_notification_cases import write_notifications
+from tests.test_plans import formatted_plan
 from vigia.streaming import notifications as SN
 from vigia.streaming import reports as SR
 
@@ -41,20 +43,18 @@ def test_silver_and_outcomes_with_late_copies_and_restart(spark, tmp_path):
     # of b (must not win), an invalid newer copy of b (ignored) and a new number.
     second = [_row(4, "a", 5, "RJ", 30, 2, 20), _row(5, "b", 5, "SP", 70, 2, 1),
               _row(6, "b", 5, "SP", 130, 2, 30), _row(7, "c", 6, "SP", 5, 1, 20)]
-    silver_dir, mart_dir = str(tmp_path / "silver"), str(tmp_path / "mart")
+    silver_dir = str(tmp_path / "silver")
     schema = _land(spark, landing, "w1", first)
     _run(SN.start_silver(spark, landing, schema, silver_dir, str(tmp_path / "ck1")))
-    _run(SN.start_weekly_outcomes(spark, landing, schema, mart_dir, str(tmp_path / "ck2")))
-    mart = {tuple(r) for r in SN.read_weekly_outcomes(spark, mart_dir).collect()}
+    mart = {tuple(r) for r in SN.read_weekly_outcomes(spark, silver_dir).collect()}
     assert mart == {(5, "SP", "adulto", 1, 0), (5, "SP", "idoso", 1, 0), (5, "RJ", "menor", 1, 0)}
     _land(spark, landing, "w2", second)
     _run(SN.start_silver(spark, landing, schema, silver_dir, str(tmp_path / "ck1")))
-    _run(SN.start_weekly_outcomes(spark, landing, schema, mart_dir, str(tmp_path / "ck2")))
     # A restart with nothing new changes nothing.
-    _run(SN.start_weekly_outcomes(spark, landing, schema, mart_dir, str(tmp_path / "ck2")))
+    _run(SN.start_silver(spark, landing, schema, silver_dir, str(tmp_path / "ck1")))
     silver = {r.row_id: r.EVOLUCAO for r in SN.read_silver(spark, silver_dir).collect()}
     assert silver == {4: 2, 2: 1, 3: 9, 7: 1}
-    mart = {tuple(r) for r in SN.read_weekly_outcomes(spark, mart_dir).collect()}
+    mart = {tuple(r) for r in SN.read_weekly_outcomes(spark, silver_dir).collect()}
     # Group (5, SP, adulto) lost its only row to RJ and is gone.
     assert mart == {(5, "RJ", "adulto", 0, 1), (5, "SP", "idoso", 1, 0), (5, "RJ", "menor", 1, 0),
                     (6, "SP", "menor", 1, 0)}
@@ -133,12 +133,39 @@ def test_tables_readable_before_any_input(spark, tmp_path):
     landing.mkdir()
     schema = _land(spark, str(tmp_path / "probe"), "p", [_row(1, "a", 1, "SP", 30, 1, 0)])
     _run(SN.start_silver(spark, str(landing), schema, str(tmp_path / "silver"), str(tmp_path / "ck1")))
-    _run(SN.start_weekly_outcomes(spark, str(landing), schema, str(tmp_path / "mart"), str(tmp_path / "ck2")))
     reports = tmp_path / "reports"
     reports.mkdir()
     _run(SR.start_report_ingest(spark, str(reports), str(tmp_path / "records"), str(tmp_path / "ck3")))
     _run(SR.start_event_log_totals(spark, str(landing), str(tmp_path / "totals"), str(tmp_path / "ck4")))
     assert SN.read_silver(spark, str(tmp_path / "silver")).count() == 0
-    assert SN.read_weekly_outcomes(spark, str(tmp_path / "mart")).count() == 0
+    assert SN.read_weekly_outcomes(spark, str(tmp_path / "silver")).count() == 0
     assert SR.read_report_records(spark, str(tmp_path / "records")).count() == 0
     assert SR.read_event_log_totals(spark, str(tmp_path / "totals")).count() == 0
+
+
+def test_compaction_changes_no_result(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / name) for name in ("landing", "silver", "ck"))
+    waves = [[_row(1, "a", 5, "SP", 30, 1, 10), _row(2, "b", 5, "SP", 70, 1, 10)], [_row(3, "a", 5, "RJ", 30, 2, 20)],
+             [_row(4, "a", 5, "SP", 30, 9, 15), _row(5, None, 6, "SP", 5, 1, 20)], [_row(6, "b", 5, "SP", 70, 2, 30)]]
+    for i, rows in enumerate(waves):
+        schema = _land(spark, landing, f"w{i}", rows)
+        _run(SN.start_silver(spark, landing, schema, table, ckpt))
+        before = sorted(map(str, SN.read_silver(spark, table).collect()))
+        SN.compact_silver(spark, table)
+        assert sorted(map(str, SN.read_silver(spark, table).collect())) == before
+    assert {r.row_id for r in SN.read_silver(spark, table).collect()} == {3, 5, 6}
+    # Change folders in the snapshot are no longer read.
+    assert re.search(r"PartitionFilters: \[.*batch#\d+ > 2\)", formatted_plan(SN.read_silver(spark, table)))
+
+
+def test_compacted_totals_go_on(spark, tmp_path):
+    landing, table, ckpt = tmp_path / "lines", str(tmp_path / "totals"), str(tmp_path / "ck")
+    landing.mkdir()
+    line = '{"Event":"SparkListenerTaskEnd","Task Metrics":{"Executor Run Time":7}}'
+    for i in range(3):
+        rows = [("eventlog_v2_app-1/events_1_app-1", i + 1, line)]
+        pd.DataFrame(rows, columns=["path", "line_no", "line"]).to_parquet(landing / f"w{i}.parquet", index=False)
+        _run(SR.start_event_log_totals(spark, str(landing), table, ckpt))
+        SR.compact_event_log_totals(spark, table)
+        (row,) = SR.read_event_log_totals(spark, table).collect()
+        assert (row.tasks, row.executor_run_time) == (i + 1, 7 * (i + 1))

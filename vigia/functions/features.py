@@ -79,17 +79,3 @@ def vaccination_status() -> Column:
 def notification_year(column: str = "DT_NOTIFIC") -> Column:
     """Calendar year of a readable ISO notification date, else NULL."""
     return F.year(iso_date(column))
-
-
-def silver_features() -> dict[str, Column]:
-    """The eight columns silver appends, in order."""
-    return {
-        "ANO": notification_year(),
-        "FAIXA_ETARIA": age_band(),
-        "QTD_SINTOMAS": count_flags(codes.SYMPTOMS),
-        "QTD_COMORBIDADES": count_flags(codes.COMORBIDITIES),
-        "HOSPITALIZADO_BIN": indicator("HOSPITAL"),
-        "UTI_BIN": indicator("UTI"),
-        "SUPORT_VEN_BIN": indicator("SUPORT_VEN"),
-        "VAC_COV_STATUS": vaccination_status(),
-    }

@@ -56,3 +56,11 @@ def classify_outcome(df: DataFrame) -> DataFrame:
     """Outcome predicates: caso (1 or 9), obito (2 or 3) and classe ('caso', 'obito',
     'outro')."""
     return df.withColumns({"caso": is_case(), "obito": is_death(), "classe": outcome_class()})
+
+
+def add_features(df: DataFrame) -> DataFrame:
+    """The eight derived columns of silver, in order."""
+    return (
+        df.transform(derive_year).transform(derive_age_band).transform(count_symptoms).transform(count_comorbidities)
+        .transform(derive_care_indicators).transform(derive_vaccination_status)
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.features import silver_features
+from vigia.functions.codes import SILVER_DERIVED
+from vigia.operators.features import add_features
 from vigia.operators.quality import keep_latest, valid_rows
 from vigia.session import checkpoint_dir
 
@@ -31,13 +32,13 @@ def merge_into_silver(spark: SparkSession, silver_path: str, new_bronze: DataFra
     before the overwrite, which cuts their lineage to the files being replaced."""
     checkpoint_dir(spark)
     stored = spark.read.parquet(silver_path)
-    base_cols = [c for c in stored.columns if c not in silver_features()]
+    base_cols = [c for c in stored.columns if c not in SILVER_DERIVED]
     incoming = valid_rows(new_bronze).select(*base_cols)
     # Distinct supplied weeks: at most 54 values, whatever the size of the release.
     weeks = [r[0] for r in incoming.select(WEEK).distinct().collect()]
     if weeks:
         touched = stored.where(F.col(WEEK).isin(weeks)).select(*base_cols)
-        merged = keep_latest(touched.unionByName(incoming)).withColumns(silver_features())
+        merged = add_features(keep_latest(touched.unionByName(incoming)))
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(WEEK).parquet(silver_path))

@@ -91,11 +91,6 @@ def mart(silver: DataFrame, name: str) -> DataFrame:
     return out.orderBy(*spec.sort_by) if spec.sort_by else out
 
 
-def sort_by_week(df: DataFrame) -> DataFrame:
-    """Order rows by week ascending (order within a week is free)."""
-    return df.orderBy(codes.WEEK)
-
-
 def base_aggregate(silver: DataFrame) -> DataFrame:
     """All fifteen measures at the finest grain, for deriving several marts."""
     return aggregate(silver, BASE_KEYS, list(MEASURES))

@@ -43,13 +43,15 @@ def filter_age_range(df: DataFrame, low: int = codes.AGE_MIN, high: int = codes.
 
 def filter_required_fields(df: DataFrame, columns: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Drop rows where any of ``columns`` is NULL (an empty string is kept)."""
-    return df.dropna(how="any", subset=list(columns))
+    for column in columns:  # conditions of their own reach the Parquet scan
+        df = df.where(F.col(column).isNotNull())
+    return df
 
 
 def valid_rows(bronze: DataFrame) -> DataFrame:
     """Keep valid rows: age in range, outcome, state and week present. The range and
     not-null tests reach the Parquet scan."""
-    return bronze.where(is_valid())
+    return filter_required_fields(filter_age_range(bronze))
 
 
 def row_digest(columns: Sequence[str]) -> Column:

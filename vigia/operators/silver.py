@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from vigia.functions.features import silver_features
+from vigia.operators.features import add_features
 from vigia.operators.quality import keep_latest, valid_rows
 
 
@@ -14,4 +14,4 @@ def clean_notifications(bronze: DataFrame) -> DataFrame:
 
     Filters run before deduplication, so an invalid copy never displaces a valid one.
     Every input column is kept unchanged."""
-    return keep_latest(valid_rows(bronze)).withColumns(silver_features())
+    return add_features(keep_latest(valid_rows(bronze)))

@@ -1,21 +1,16 @@
-"""Streaming silver and streaming weekly outcome mart over landing extract files."""
+"""Streaming silver and the weekly outcome mart over landing extract files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vigia.functions import codes
-from vigia.functions.features import age_band, silver_features
-from vigia.operators.quality import DEDUP_KEYS, keep_latest, valid_rows
+from vigia.operators.features import add_features
+from vigia.operators.marts import mart
+from vigia.operators.quality import keep_latest, valid_rows
 from vigia.sources.notifications import conform_bronze
-from vigia.streaming.changelog import ANY_AGE, BATCH, batch_writer, read_changes, seed
+from vigia.streaming.changelog import ANY_AGE, compact, log_changes, read_changes
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -24,114 +19,28 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
     return conform_bronze(raw)
 
 
-# ---------------------------------------------------------------- silver
-
-
 def start_silver(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,
                  checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep silver current from landing files.
 
-    A streaming aggregate keeps, per (NU_NOTIFIC, SEM_NOT), the valid copy with the
-    latest (ingested_at, row_id) in the checkpointed state store; no watermark, since
-    a copy may land more than a year late and must still win when it is newer. Each
-    micro-batch writes the survivors it changed to the change log (an upsert applied on
-    read), so an older late row never replaces a newer survivor."""
+    Each micro-batch logs its own survivors: per (NU_NOTIFIC, SEM_NOT) the valid copy with
+    the latest (ingested_at, row_id). Readers pick the latest of all batches, so an older
+    late copy never replaces a newer one, however late it lands."""
     bronze = landing_stream(spark, landing_dir, schema, files_per_batch)
-    cols = bronze.columns
-    survivors = (
-        valid_rows(bronze)
-        .groupBy(*DEDUP_KEYS)
-        .agg(F.max_by(F.struct(*cols), F.struct("ingested_at", "row_id")).alias("_s"))
-        .select("_s.*")
-    )
-    seed(spark, table_dir, survivors.schema)
-    writer = survivors.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
-    writer = writer.option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_silver(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current silver: the latest survivor per key across the change log, with the
-    derived columns."""
-    changes = read_changes(spark, table_dir).drop(BATCH)
-    return keep_latest(changes).withColumns(silver_features())
-
+    return log_changes(bronze, table_dir, checkpoint_dir, available_now, lambda batch: keep_latest(valid_rows(batch)))
 
-# ---------------------------------------------------------------- weekly outcomes
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("ingested_us", T.LongType()),
-    T.StructField("row_id", T.LongType()),
-    T.StructField("uf", T.StringType()),
-    T.StructField("band", T.StringType()),
-    T.StructField("caso", T.IntegerType()),
-    T.StructField("obito", T.IntegerType()),
-])
-_DELTA_SCHEMA = T.StructType([
-    T.StructField(codes.WEEK, T.IntegerType()),
-    T.StructField(codes.STATE, T.StringType()),
-    T.StructField(codes.BAND, T.StringType()),
-    T.StructField("linhas", T.LongType()),
-    T.StructField("casos", T.LongType()),
-    T.StructField("obitos", T.LongType()),
-])
-MART_KEYS = codes.MART_KEYS
+def compact_silver(spark: SparkSession, table_dir: str) -> None:
+    """Reduce the log of finished micro-batches to one row per notification and week."""
+    compact(spark, table_dir, keep_latest)
 
 
-def _survivor_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (number, week): when a newer valid copy arrives, retract the old survivor's
-    contribution to the mart and add the new one's."""
-    week = key[1]
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["ingested_us", "row_id"]).iloc[-1]
-        if best is None or (top.ingested_us, top.row_id) > (best.ingested_us, best.row_id):
-            best = top
-    old = state.get if state.exists else None
-    if best is None or (old is not None and (best.ingested_us, best.row_id) <= (old[0], old[1])):
-        return
-    rows = []
-    if old is not None:
-        rows.append((week, old[2], old[3], -1, -old[4], -old[5]))
-    rows.append((week, best.uf, best.band, 1, int(best.caso), int(best.obito)))
-    state.update((int(best.ingested_us), int(best.row_id), best.uf, best.band, int(best.caso), int(best.obito)))
-    yield pd.DataFrame(rows, columns=[f.name for f in _DELTA_SCHEMA.fields])
-
-
-def _sum_deltas(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(*MART_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in ["linhas", "casos", "obitos"]])
-
-
-def start_weekly_outcomes(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,
-                          checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Maintain the weekly cases and deaths mart from landing files.
-
-    The survivor of each (number, week) lives in the state store; when a newer copy
-    arrives, the operator emits a retraction of the old survivor's group and outcome
-    and an insertion of the new one. Each micro-batch sums those deltas per mart group
-    (a table bounded by weeks x states x bands) into the change log."""
-    bronze = landing_stream(spark, landing_dir, schema, files_per_batch)
-    valid = valid_rows(bronze).select(
-        *DEDUP_KEYS,
-        F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("ingested_us"),
-        "row_id",
-        F.col(codes.STATE).alias("uf"),
-        age_band().alias("band"),
-        F.col("EVOLUCAO").isin(list(codes.CASE_CODES)).cast("int").alias("caso"),
-        F.col("EVOLUCAO").isin(list(codes.DEATH_CODES)).cast("int").alias("obito"),
-    )
-    deltas = valid.groupBy(*DEDUP_KEYS).applyInPandasWithState(
-        _survivor_changes, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    seed(spark, table_dir, _sum_deltas(spark.createDataFrame([], _DELTA_SCHEMA)).schema)
-    writer = deltas.writeStream.outputMode("append").foreachBatch(batch_writer(table_dir, _sum_deltas))
-    writer = writer.option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def read_silver(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current silver: the latest survivor per key, with the derived columns."""
+    return add_features(keep_latest(read_changes(spark, table_dir)))
 
 
 def read_weekly_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current mart: the deltas summed per group; groups left without rows are gone."""
-    totals = _sum_deltas(read_changes(spark, table_dir))
-    return totals.where(F.col("linhas") > 0).select(*MART_KEYS, "casos", "obitos")
+    """Current weekly cases and deaths of the silver that ``start_silver`` maintains. A
+    revised delivery moves its notification's count, since only survivors are counted."""
+    return mart(read_silver(spark, table_dir), "ouro_principal")
