@@ -31,7 +31,7 @@ def test_odd_texts(spark):
     )
     dictionaries = learn_dictionaries(labelled)
     assert set(dictionaries) == {"en", "de"}
-    texts = [None, "", "12 34 !?", "the dog and the cat " * 50_000, "die Katze und der Hund"]
+    texts = [None, "", "12 34 !? ² ½", "the dog and the cat " * 50_000, "die Katze und der Hund"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = rows.select("doc_id", identify_language("text", dictionaries).alias("f")).orderBy("doc_id")
     result = [tuple(r["f"]) for r in found.collect()]

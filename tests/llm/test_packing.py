@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from vigia.llm.packing import pack_documents, pack_lengths
-from vigia.llm.tokens import default_vocabulary
+from vigia.llm.tokens import default_vocabulary, token_ids
 
 SCHEMA = "doc_id long, text string, length string, rank string, bucket string"
 
@@ -52,6 +52,13 @@ def test_odd_texts(spark):
     assert pack_documents(table.limit(0)).count() == 0
 
 
+def test_ids_of_very_long_runs():
+    file = default_vocabulary()
+    encoder = Tokenizer.from_file(file)
+    for text in [" " * 1_100_000 + "x", "\n" * 1_100_000, "a" * 200_000]:
+        assert token_ids(text, file).tolist() == encoder.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_documents(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")

@@ -82,7 +82,8 @@ def identify_language(
 
         def one(value: str | None) -> tuple[str, float, bool]:
             data = memoryview(_letters(value or ""))
-            if not compressors or not data:
+            # Signs such as superscripts and fractions pass as word characters.
+            if not compressors or not any(map(str.isalpha, value or "")):
                 return UNDETERMINED, 0.0, True
             pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
             sizes = {

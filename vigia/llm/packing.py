@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.llm.storage import stored
-from vigia.llm.tokens import byte_bpe, default_vocabulary
+from vigia.llm.tokens import default_vocabulary, token_ids
 
 PIECE_SCHEMA = "id long, piece int, start long, length long, ids_crc32 long"
 
@@ -32,12 +32,10 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_bpe(vocabulary_file)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"], strict=True):
-                ids = encoder.encode_to_numpy(text or "", allowed_special="all")
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(token_ids(text or "", vocabulary_file), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)):

@@ -6,7 +6,9 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE vocabularies of this family cut text before merging.
 SPLIT_PATTERN = (
@@ -29,6 +31,20 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_ids(text: str, vocabulary_file: str) -> np.ndarray:
+    """The ids of a text of any length; special tokens that it spells out count as such."""
+    try:
+        return byte_bpe(vocabulary_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of a million spaces exceeds the stack of the faster encoder
+        encoding = _slower_encoder(vocabulary_file).encode(text, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+@lru_cache(maxsize=2)
+def _slower_encoder(vocabulary_file: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_file)
+
+
 @lru_cache(maxsize=2)
 def byte_bpe(vocabulary_file: str) -> tiktoken.Encoding:
     """The encoder of a byte-level BPE vocabulary in JSON form, one per Python process.
