@@ -41,9 +41,16 @@ def learn_dictionaries(
         F.xxhash64(F.col(id_column), F.length(text_column)).alias("draw"),
     ).where("language is not null and sample <> ''")
     lowest = Window.partitionBy("language").orderBy("draw")
+    # Draws spread evenly over all longs. Those below the limit are about four times as many as
+    # needed, so that ranking a language takes no more rows in a large corpus than in a small one.
+    share = F.least(F.lit(1.0), 4.0 * documents_per_language / F.approx_count_distinct("draw"))
+    limits = rows.groupBy("language").agg((share * 2.0**64 - 2.0**63).alias("limit"))
     # Documents are drawn by themselves, so that only text that is used leaves its task.
     drawn = (
         rows.select("language", "draw")
+        .join(F.broadcast(limits), "language")
+        .where(F.col("draw") <= F.col("limit"))
+        .select("language", "draw")
         .distinct()
         .withColumn("place", F.row_number().over(lowest))
         .where(F.col("place") <= documents_per_language)
