@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from vigia.functions import codes
 from vigia.functions.dates import iso_date
 from vigia.functions.features import is_case, is_code, is_death, notification_year
+from vigia.operators.history import notification_versions
 from vigia.operators.quality import DEDUP_KEYS, valid_rows
 from vigia.plans.notifications import bronze, silver
-from vigia.session import checkpoint_dir, table_path
+from vigia.session import checkpoint_dir, fresh_dir, table_path
+from vigia.sinks.files import save_parquet
 
 WEEK, STATE, YEAR = codes.WEEK, codes.STATE, codes.YEAR
 
@@ -178,3 +180,13 @@ def risk_factor_combinations(spark: SparkSession, data_dir: str, min_share: floa
         F.array_join(names, "+").alias("fatores"), F.bit_count("fatores").alias("tamanho"), "linhas", "obitos",
         lethality.alias("letalidade"), (lethality / F.lit(deaths / rows if deaths else None).cast("double")).alias("lift"),
     )
+
+
+def notification_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every version of every notification, with all source columns and its period of
+    validity, to ``path``; returns the versions with outcome and intensive care."""
+    path = path or fresh_dir(spark, "notification_history") + "/history.parquet"
+    save_parquet(notification_versions(valid_rows(bronze(spark, data_dir))), path)
+    return spark.read.parquet(path).select(
+        "row_id", *DEDUP_KEYS, "versao", "valido_de", "valido_ate", "copias", "EVOLUCAO", "UTI"
+    )

@@ -76,3 +76,24 @@ SELECT fatores, tamanho, linhas, obitos, obitos / linhas AS letalidade,
   (obitos / linhas) / nullif((SELECT {DEATHS} / count(*) FROM silver), 0) AS lift
 FROM pairs WHERE linhas > 0 AND linhas * 100 >= (SELECT count(*) FROM silver)
 """
+
+_VERSION_COLUMNS = ", ".join(codes.SOURCE_COLUMNS)
+NOTIFICATION_VERSIONS_SQL = f"""
+WITH ordered AS (
+  SELECT *, row({_VERSION_COLUMNS}) AS content,
+    row_number() OVER w AS place, lag(row({_VERSION_COLUMNS})) OVER w AS before
+  FROM notifications WHERE {VALID_SQL}
+  WINDOW w AS (PARTITION BY NU_NOTIFIC, SEM_NOT ORDER BY ingested_at, row_id)),
+numbered AS (
+  SELECT *, sum((place = 1 OR content IS DISTINCT FROM before)::INT)
+    OVER (PARTITION BY NU_NOTIFIC, SEM_NOT ORDER BY place) AS versao
+  FROM ordered),
+versions AS (
+  SELECT NU_NOTIFIC, SEM_NOT, versao, min(place) AS place, count(*) AS copias
+  FROM numbered GROUP BY ALL)
+SELECT n.row_id, n.NU_NOTIFIC, n.SEM_NOT, n.versao::BIGINT AS versao, n.ingested_at AS valido_de,
+  lead(n.ingested_at) OVER (PARTITION BY n.NU_NOTIFIC, n.SEM_NOT ORDER BY n.versao) AS valido_ate,
+  v.copias, n.EVOLUCAO, n.UTI
+FROM numbered n JOIN versions v
+  ON n.NU_NOTIFIC IS NOT DISTINCT FROM v.NU_NOTIFIC AND n.SEM_NOT = v.SEM_NOT AND n.place = v.place
+"""
