@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vigia.llm.components import connected_components
 from vigia.llm.storage import stored
 
-EDGES = "node long, near long, cosine float"
+EDGES = "node long, near long, cosine float, grp long, near_grp long"
 #: Vectors compared with each other along one random order.
 ORDER_BLOCK = 256
 #: Vectors of a group in one block; two blocks at most are compared in one step.
@@ -33,18 +33,35 @@ def _normed(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _nearest(nodes: np.ndarray, units: np.ndarray, count: int) -> pd.DataFrame:
-    """The ``count`` nearest other rows of every row."""
+def _nearest(nodes: np.ndarray, groups: np.ndarray, units: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` nearest other rows of every row in its group, and as many outside it.
+
+    Gives positions and cosines as three columns.
+    """
     cosines = units @ units.T
+    same = groups[:, None] == groups
     np.fill_diagonal(cosines, -2)
-    count = min(count, len(nodes) - 1)
-    best = np.argpartition(-cosines, count - 1, axis=1)[:, :count] if count else cosines[:, :0]
-    best = best.astype(np.int64)
+    found = []
+    for hidden in (same, ~same) if len(np.unique(groups)) < len(nodes) else (same,):
+        visible = np.where(hidden, -2, cosines)
+        some = min(count, len(nodes) - 1)
+        best = np.argpartition(-visible, some - 1, axis=1)[:, :some] if some else same[:, :0]
+        near = np.take_along_axis(visible, best.astype(np.int64), axis=1)
+        rows, places = np.nonzero(near > -2)
+        found.append(np.stack([rows, best[rows, places], near[rows, places]], axis=1))
+    return np.concatenate(found)
+
+
+def _edges(nodes: np.ndarray, groups: np.ndarray, found: np.ndarray) -> pd.DataFrame:
+    """Rows of ``EDGES`` for the positions and cosines that ``_nearest`` gives."""
+    own, near = found[:, 0].astype(np.int64), found[:, 1].astype(np.int64)
     return pd.DataFrame(
         {
-            "node": np.repeat(nodes, count),
-            "near": nodes[best].ravel(),
-            "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
+            "node": nodes[own],
+            "near": nodes[near],
+            "cosine": found[:, 2],
+            "grp": groups[own],
+            "near_grp": groups[near],
         }
     )
 
@@ -72,11 +89,12 @@ def _along_random_order(nodes: DataFrame, seed: int, count: int) -> DataFrame:
             for _, rows in batch.groupby("kind", sort=False):
                 for at in range(0, len(rows), ORDER_BLOCK):
                     block = rows.iloc[at : at + ORDER_BLOCK]
-                    yield _nearest(block["node"].to_numpy(), _units(block["unit"]), count)
+                    ids, groups = block["node"].to_numpy(), block["grp"].to_numpy()
+                    yield _edges(ids, groups, _nearest(ids, groups, _units(block["unit"]), count))
 
-    columns = nodes.select("node", "kind", "unit")
+    columns = nodes.select("node", "grp", "kind", "unit")
     return (
-        columns.mapInPandas(place, "node long, kind string, unit binary, place long")
+        columns.mapInPandas(place, "node long, grp long, kind string, unit binary, place long")
         .repartitionByRange("kind", "place", "node")
         .sortWithinPartitions("kind", "place", "node")
         .mapInPandas(compare, EDGES)
@@ -84,14 +102,20 @@ def _along_random_order(nodes: DataFrame, seed: int, count: int) -> DataFrame:
 
 
 def _best(edges: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest neighbours that ``edges`` hold for each node."""
-    order = Window.partitionBy("node").orderBy(F.desc("cosine"), "near")
+    """The nearest neighbours that ``edges`` hold for each node, inside and outside its group.
+
+    Of its own group a node lists the ``count`` nearest vectors, of the ``count`` nearest other
+    groups one vector each. So a large group close by never hides another one.
+    """
+    own = F.col("grp") == F.col("near_grp")
+    order = Window.partitionBy("node", "own").orderBy(F.desc("cosine"), "near")
     return (
-        edges.groupBy("node", "near")
-        .agg(F.max("cosine").alias("cosine"))
+        edges.groupBy("node", "grp", own.alias("own"), F.when(own, F.col("near")).otherwise(F.col("near_grp")))
+        .agg(F.max(F.struct("cosine", "near", "near_grp")).alias("found"))
+        .select("node", "found.near", "found.cosine", "grp", "found.near_grp", "own")
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= count)
-        .drop("place")
+        .drop("place", "own")
     )
 
 
@@ -100,27 +124,47 @@ def _through_neighbours(graph: DataFrame, nodes: DataFrame, count: int) -> DataF
 
     Next to a node are those it lists and the nearest of those that list it.
     """
-    mutual = _best(
-        graph.unionByName(graph.select(F.col("near").alias("node"), F.col("node").alias("near"), "cosine")),
-        2 * count,
+    back = graph.select(
+        F.col("near").alias("node"),
+        F.col("node").alias("near"),
+        "cosine",
+        F.col("near_grp").alias("grp"),
+        F.col("grp").alias("near_grp"),
     )
     around = (
-        mutual.select("node", F.col("near").alias("member"))
+        _best(graph.unionByName(back), 2 * count)
+        .select("node", F.col("near").alias("member"), "near_grp")
         .join(nodes.select(F.col("node").alias("member"), "unit"), "member")
         .groupBy("node")
-        .agg(F.collect_list("member").alias("members"), F.collect_list("unit").alias("units"))
+        .agg(
+            F.collect_list("member").alias("members"),
+            F.collect_list("near_grp").alias("groups"),
+            F.collect_list("unit").alias("units"),
+        )
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [
-                _nearest(members, _units(list(units)), count // 2)
-                for members, units in zip(batch["members"], batch["units"], strict=True)
-            ]
+            found, start = [], 0
+            for members, groups, units in batch.itertuples(index=False):
+                near = _nearest(members, groups, _units(list(units)), count // 2)
+                found.append(near + [start, start, 0])
+                start += len(members)
             if found:
-                yield pd.concat(found)
+                members, groups = np.concatenate(batch["members"]), np.concatenate(batch["groups"])
+                yield _edges(members, groups, np.concatenate(found))
 
-    return around.select("members", "units").mapInPandas(compare, EDGES)
+    return around.select("members", "groups", "units").mapInPandas(compare, EDGES)
+
+
+def _merged(table: DataFrame, merges: DataFrame, column: str) -> DataFrame:
+    """``table`` with the groups in ``column`` replaced by those they were merged into."""
+    into = merges.select(F.col("node").alias(column), "component")
+    return (
+        table.join(into, column, "left")
+        .withColumn(column, F.coalesce("component", column))
+        .drop("component")
+    )
 
 
 def _recall(nodes: DataFrame, sample: list, min_cosine: float) -> float:
@@ -159,11 +203,14 @@ def _recall(nodes: DataFrame, sample: list, min_cosine: float) -> float:
 def _links_in_groups(members: DataFrame, min_cosine: float) -> DataFrame:
     """Exact links within each group: (node, links, root) per block comparison.
 
-    A group is cut into blocks, and each pair of blocks is compared by itself, so a large group
+    Groups of one vector are left out. A group is cut into blocks, and each pair of blocks is compared by itself, so a large group
     is spread over many tasks. ``root`` is the smallest node reachable within the comparison.
     """
-    sizes = members.groupBy("grp").agg(
-        F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("blocks")
+    sizes = (
+        members.groupBy("grp")
+        .agg(F.count("*").alias("size"))
+        .where("size > 1")
+        .select("grp", F.ceil(F.col("size") / GROUP_BLOCK).cast("int").alias("blocks"))
     )
     blocks = members.join(sizes, "grp").withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -224,11 +271,14 @@ def link_near_vectors(
     own). Vectors that are null, zero or hold a null or non-finite part, and those without a
     label, link with nothing. Equal vectors are compared once. Other columns are ignored.
 
-    A graph of each vector's nearest ``neighbours`` starts from random orders and is refined
-    through neighbours of neighbours. Links join vectors to groups, and a list that is full of
-    links is enlarged to its whole group, compared exactly and in blocks. After each round the
-    links of ``audited`` vectors, compared with all others, are looked up in the groups; rounds
-    go on until the share found reaches ``min_recall``. ``on_audit`` gets that share.
+    A graph of near vectors starts from random orders and is refined through neighbours of
+    neighbours. Links join vectors to groups. From then on each vector lists its nearest
+    ``neighbours`` within its group and, apart from them, the nearest other groups, so further
+    rounds find the links between groups however large these are. After each round the links
+    of ``audited`` vectors, compared with all others, are looked up in the groups; rounds go on
+    until the share found reaches ``min_recall``. ``on_audit`` gets that share. Vectors within a
+    group are then compared exactly, in blocks. If ``max_rounds`` do not reach ``min_recall``,
+    all vectors of a label are compared in this way, which takes time with their square.
     """
     vector = F.col(vector_column).cast("array<double>")
     rows = vectors.select(
@@ -255,28 +305,29 @@ def link_near_vectors(
         )
     )
     sample = nodes.orderBy(F.xxhash64(F.lit(seed), "lowest")).limit(audited).select("node")
+    grouped = nodes.select("node", "kind", "unit", F.col("node").alias("grp"))
     graph = None
     for turn in range(max_rounds):
-        orders = [_along_random_order(nodes, seed + 2 * turn + i, neighbours) for i in range(2)]
+        orders = [_along_random_order(grouped, seed + 2 * turn + i, neighbours) for i in range(2)]
         found = orders[0].unionByName(orders[1])
         graph = stored(_best(found if graph is None else found.unionByName(graph), neighbours))
         graph = stored(
-            _best(graph.unionByName(_through_neighbours(graph, nodes, neighbours)), neighbours)
-        )
-        close = graph.where(F.col("cosine") >= min_cosine - SLACK)
-        groups = connected_components(close.select(F.col("node").alias("a"), F.col("near").alias("b")))
-        grouped = stored(
-            nodes.join(groups.withColumnRenamed("component", "grp"), "node", "left").withColumn(
-                "grp", F.coalesce("grp", "node")
-            )
+            _best(graph.unionByName(_through_neighbours(graph, grouped, neighbours)), neighbours)
         )
+        close = graph.where((F.col("cosine") >= min_cosine - SLACK) & (F.col("grp") != F.col("near_grp")))
+        merges = connected_components(close.select(F.col("grp").alias("a"), F.col("near_grp").alias("b")))
+        grouped = stored(_merged(grouped, merges, "grp"))
+        graph = _merged(_merged(graph, merges, "grp"), merges, "near_grp").select(graph.columns)
         queries = grouped.join(sample, "node").select("node", "grp", "kind", "unit").collect()
         recall = _recall(grouped, queries, min_cosine)
         if on_audit:
             on_audit(recall)
         if recall >= min_recall:
             break
-    members = grouped.join(groups.select("node"), "node", "left_semi")
+    else:  # compare all vectors of a label
+        whole = nodes.groupBy("kind").agg(F.min("node").alias("grp"))
+        grouped = nodes.select("node", "kind").join(whole, "kind")
+    members = nodes.join(grouped.select("node", "grp"), "node")
     compared = stored(_links_in_groups(members, min_cosine))
     joined = connected_components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = compared.groupBy("node").agg(F.sum("links").alias("links"))
