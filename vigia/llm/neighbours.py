@@ -167,10 +167,41 @@ def _merged(table: DataFrame, merges: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _audited(grouped: DataFrame, count: int, seed: int) -> tuple[list, float]:
+    """Vectors to audit, and the share of groups that the last round changed.
+
+    One random vector each is drawn from ``count`` groups and from ``count`` vectors without a
+    link, so a large group counts no more than a pair. ``stands_for`` is the number of groups
+    or vectors that a drawn one represents.
+    """
+    draw = F.xxhash64(F.lit(seed), "node")
+    groups = stored(
+        grouped.groupBy("grp").agg(
+            F.min_by("node", draw).alias("node"),
+            (F.count("*") > 1).alias("linked"),
+            (F.min("earlier") != F.max("earlier")).alias("changed"),
+        )
+    )
+    linked, changed, alone = groups.agg(
+        F.count_if("linked"), F.count_if("changed"), F.count_if(~F.col("linked"))
+    ).first()
+    drawn = [
+        groups.where(F.col("linked") == kind)
+        .orderBy(draw)
+        .limit(count)
+        .select("node", F.lit(size / max(1, min(size, count))).alias("stands_for"))
+        for kind, size in ((True, linked), (False, alone))
+    ]
+    units = grouped.select("node", "grp", "kind", "unit")
+    sample = units.join(F.broadcast(drawn[0].unionByName(drawn[1])), "node").collect()
+    return sample, changed / linked if linked else 0.0
+
+
 def _recall(nodes: DataFrame, sample: list, min_cosine: float) -> float:
-    """Share of a sample's true links whose two ends are in the same group.
+    """Share of the true links of a vector that lead to its own group, as a mean over vectors.
 
-    The sampled vectors are compared with all others, in batches.
+    The vectors of ``sample`` are compared with all others, in batches. Those without a true
+    link do not count, the others as often as they stand for a group or vector.
     """
     queries: dict[str, tuple] = {}
     for kind in {r["kind"] for r in sample}:
@@ -182,22 +213,30 @@ def _recall(nodes: DataFrame, sample: list, min_cosine: float) -> float:
         )
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {kind: np.zeros((2, len(ids)), np.int64) for kind, (ids, _, _) in queries.items()}
         for batch in batches:
             for kind, rows in batch.groupby("kind"):
-                if kind in queries:
+                for at in range(0, len(rows) if kind in queries else 0, GROUP_BLOCK):
+                    block = rows.iloc[at : at + GROUP_BLOCK]
                     ids, groups, units = queries[kind]
-                    linked = units @ _units(rows["unit"]).T >= min_cosine + SLACK
-                    linked &= ids[:, None] != rows["node"].to_numpy()
-                    same = linked & (groups[:, None] == rows["grp"].to_numpy())
-                    yield pd.DataFrame({"links": [linked.sum()], "found": [same.sum()]})
-
-    links, found = (
+                    linked = units @ _units(block["unit"]).T >= min_cosine + SLACK
+                    linked &= ids[:, None] != block["node"].to_numpy()
+                    same = linked & (groups[:, None] == block["grp"].to_numpy())
+                    totals[kind] += np.stack([linked.sum(axis=1), same.sum(axis=1)])
+        for kind, (links, found) in totals.items():
+            some = links > 0
+            yield pd.DataFrame({"node": queries[kind][0][some], "links": links[some], "found": found[some]})
+
+    seen = (
         nodes.select("node", "grp", "kind", "unit")
-        .mapInPandas(count, "links long, found long")
-        .agg(F.sum("links"), F.sum("found"))
-        .first()
+        .mapInPandas(count, "node long, links long, found long")
+        .groupBy("node")
+        .agg((F.sum("found") / F.sum("links")).alias("share"))
+        .collect()
     )
-    return found / links if links else 1.0
+    weights = {r["node"]: r["stands_for"] for r in sample}
+    total = sum(weights[r["node"]] for r in seen)
+    return sum(weights[r["node"]] * r["share"] for r in seen) / total if total else 1.0
 
 
 def _links_in_groups(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -274,10 +313,12 @@ def link_near_vectors(
     A graph of near vectors starts from random orders and is refined through neighbours of
     neighbours. Links join vectors to groups. From then on each vector lists its nearest
     ``neighbours`` within its group and, apart from them, the nearest other groups, so further
-    rounds find the links between groups however large these are. After each round the links
-    of ``audited`` vectors, compared with all others, are looked up in the groups; rounds go on
-    until the share found reaches ``min_recall``. ``on_audit`` gets that share. Vectors within a
-    group are then compared exactly, in blocks. If ``max_rounds`` do not reach ``min_recall``,
+    rounds find the links between groups however large these are. After each round one vector
+    each of ``audited`` groups, and as many vectors without a link, are compared with all
+    others; ``on_audit`` gets the share of their links that the groups hold. Few links in a
+    large table can escape such a sample, so rounds go on until that share reaches
+    ``min_recall`` and a round has also left that share of the groups as they were. Vectors
+    within a group are then compared exactly, in blocks. If ``max_rounds`` do not suffice,
     all vectors of a label are compared in this way, which takes time with their square.
     """
     vector = F.col(vector_column).cast("array<double>")
@@ -304,7 +345,6 @@ def link_near_vectors(
             "kind string, vector array<double>, lowest long, copies long, node long, unit binary",
         )
     )
-    sample = nodes.orderBy(F.xxhash64(F.lit(seed), "lowest")).limit(audited).select("node")
     grouped = nodes.select("node", "kind", "unit", F.col("node").alias("grp"))
     graph = None
     for turn in range(max_rounds):
@@ -316,13 +356,13 @@ def link_near_vectors(
         )
         close = graph.where((F.col("cosine") >= min_cosine - SLACK) & (F.col("grp") != F.col("near_grp")))
         merges = connected_components(close.select(F.col("grp").alias("a"), F.col("near_grp").alias("b")))
-        grouped = stored(_merged(grouped, merges, "grp"))
+        grouped = stored(_merged(grouped.withColumn("earlier", F.col("grp")), merges, "grp"))
         graph = _merged(_merged(graph, merges, "grp"), merges, "near_grp").select(graph.columns)
-        queries = grouped.join(sample, "node").select("node", "grp", "kind", "unit").collect()
-        recall = _recall(grouped, queries, min_cosine)
+        sample, changed = _audited(grouped, audited, seed + turn)
+        recall = _recall(grouped, sample, min_cosine)
         if on_audit:
             on_audit(recall)
-        if recall >= min_recall:
+        if recall >= min_recall and changed <= 1 - min_recall:
             break
     else:  # compare all vectors of a label
         whole = nodes.groupBy("kind").agg(F.min("node").alias("grp"))
