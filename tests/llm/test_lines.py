@@ -23,8 +23,8 @@ def _expected(rows, max_ratio, min_pages):
             line
             for line in text.split("\n")
             if not (key := line.strip(" \t\r"))
-            or counts[host, key] < min_pages
-            or counts[host, key] <= max_ratio * totals[host]
+            or counts[host, key] < 2
+            or counts[host, key] <= (max_ratio if counts[host, key] >= min_pages else 0.7) * totals[host]
         )
 
     return {row[0]: clean(row[1], row[2]) for row in rows}
@@ -52,6 +52,16 @@ def test_lines_match_plain_count(spark):
     assert result[102]["text"] == "" and result[102]["dropped_lines"] == 1
 
 
+def test_small_hosts_lose_lines_on_most_pages(spark):
+    rows = [(i, "five", f"only {i}\n" + ("footer" if i else "end"), "", "") for i in range(5)]
+    rows += [(5 + i, "two", f"page {i}\nfooter", "", "") for i in range(2)]
+    rows += [(7, "one", "page\nfooter", "", "")]
+    got = drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    texts = {r["page"]["id"]: r["text"] for r in got}
+    assert texts == {0: "only 0\nend", **{i: f"only {i}" for i in range(1, 5)},
+                     5: "page 0", 6: "page 1", 7: "page\nfooter"}
+
+
 def test_documents(spark, data_root):
     for folder in ("sf0.01", "odd"):
         docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vigia.llm.storage import stored
 
+#: A line on fewer pages than asked for is boilerplate if more than this share of the host has it.
+SMALL_HOST_RATIO = 0.7
 #: Up to so many boilerplate lines (eight bytes each) are sent to every executor.
 BROADCAST_LINES = 200_000
 
@@ -24,7 +26,7 @@ def _line_key(line: Column) -> Column:
 def boilerplate_lines(
     pages: DataFrame, host_column: str, text_column: str, max_ratio: float, min_pages: int
 ) -> DataFrame:
-    """(host, lines): hashes of the lines on more than ``max_ratio`` of a host's pages.
+    """(host, lines): hashes of the lines that a large share of a host's pages contain.
 
     Pages of a host with equal text count once, so copies do not turn content into
     boilerplate. A host has at most (lines per page / ``max_ratio``) such lines.
@@ -46,13 +48,17 @@ def boilerplate_lines(
         pages_of_host.select("host", F.explode(keys).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("line").isNull() | (F.col("pages") >= min_pages))
+        .where(F.col("line").isNull() | (F.col("pages") > 1))
     )
     totals = counts.where("line is null").select("host", F.col("pages").alias("total"))
     return (
         counts.where("line is not null")
         .join(totals, "host")
-        .where(F.col("pages") > max_ratio * F.col("total"))
+        .where(
+            F.col("pages")
+            > F.col("total")
+            * F.when(F.col("pages") >= min_pages, max_ratio).otherwise(max(max_ratio, SMALL_HOST_RATIO))
+        )
         .groupBy("host")
         .agg(F.collect_list("line").alias("lines"))
     )
@@ -69,8 +75,9 @@ def drop_boilerplate_lines(
 
     Returns ``page`` (a struct of all columns of the input row, whatever their names),
     ``text`` without those lines and ``dropped_lines``. A line is dropped if it is on more
-    than ``max_ratio`` of the host's different pages and on ``min_pages`` of them at least;
-    the latter keeps small hosts whole. Lines are compared without white space around them;
+    than ``max_ratio`` of the host's different pages and on ``min_pages`` of them at least. On
+    small hosts a few pages exceed that ratio by chance, so a line on fewer pages, but two at
+    least, is dropped only if more than ``SMALL_HOST_RATIO`` of the pages have it. Lines are compared without white space around them;
     blank lines stay. Text without such a line is unchanged; null text and pages without a
     host are passed on as they are; a page of nothing but boilerplate ends up empty.
     """
