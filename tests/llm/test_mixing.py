@@ -68,3 +68,11 @@ def test_budget_and_odd_rows(spark):
     odd = spark.createDataFrame([(None, None, None, None, None)] * 3 + [(1, "", "a", 0, "")], SCHEMA)
     assert mix_sources(odd, max_repetition=1.0).count() == 4
     assert mix_sources(odd.limit(0)).count() == 0
+
+
+def test_texts_without_spaces_weigh_as_much_as_others(spark):
+    rows = [(i, "word " * 60, "spaced", 0, "") for i in range(50)]
+    rows += [(50 + i, "語" * 100, "unspaced", 0, "") for i in range(50)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(mixed) == 100
+    assert {round(r["weight"], 6) for r in mixed} == {0.5}

@@ -16,10 +16,9 @@ PASSES = 6
 ROWS_PER_BUCKET = 2000
 
 
-def word_count(text: str | Column) -> Column:
-    """Words between single spaces, as a cheap measure of tokens; 0 for null."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.size(F.split(text, " ")), F.lit(0)).cast("long")
+def estimated_tokens(text: str | Column) -> Column:
+    """A quarter of the UTF-8 bytes, a cheap measure of tokens in any script; 0 for null."""
+    return F.coalesce(F.ceil(F.octet_length(text) / 4), F.lit(0)).cast("long")
 
 
 def find_exponent(
@@ -82,7 +81,7 @@ def mix_sources(
     Running totals are computed in buckets of a source, so a source of any size is spread
     over many tasks.
     """
-    measured = word_count("text") if tokens is None else tokens
+    measured = estimated_tokens("text") if tokens is None else tokens
     rows = docs.select(
         F.struct("*").alias("document"),
         F.col(id_column).alias("id"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigia.llm.archives import read_archives, write_archives
 from vigia.llm.language import identify_language, learn_dictionaries
 from vigia.llm.lines import drop_boilerplate_lines
-from vigia.llm.mixing import mix_sources
+from vigia.llm.mixing import estimated_tokens, mix_sources
 from vigia.llm.neighbours import link_near_vectors
 from vigia.llm.packing import pack_documents
 from vigia.llm.secrets import find_secrets
@@ -52,9 +52,9 @@ def near_identical_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's places in a training order that reads rare sources up to twice."""
     docs = _table(spark, data_dir, "documents").select(
-        "doc_id", "source", F.size(F.split("text", " ")).alias("words")
+        "doc_id", "source", estimated_tokens("text").alias("tokens")
     )
-    return mix_sources(docs, tokens=F.col("words")).select(
+    return mix_sources(docs, tokens=F.col("tokens")).select(
         "document.doc_id", "document.source", "repetition", "block", "place", "weight"
     )
 
