@@ -60,3 +60,13 @@ def test_records_can_be_read_one_by_one(spark, data_root, tmp_path):
 @pytest.mark.parametrize("page", [0, 1, -1, 2**63 - 1, -(2**63), 1 << 62])
 def test_record_names_hold_the_page(page):
     assert page_of(record_uri(page)) == page
+
+
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    large = 2**62 + 1
+    rows = [(None, "a", "one", "", ""), (None, "b", "one", "", ""), (large, "c", "two", "", ""),
+            (None, "d", "two", "", ""), (large + 1, "e", "two", "", "")]
+    archives = write_archives(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "out"))
+    got = {r["url"]: (r["page_id"], r["refers_to"], r["payload"]) for r in read_archives(archives).collect()}
+    assert got == {"a": (None, None, "one"), "b": (None, None, "one"), "c": (large, None, "two"),
+                   "d": (None, large, None), "e": (large + 1, large, None)}

@@ -30,16 +30,20 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 ID_SPACE = 0x76696769_612D_8000  # marks a custom (version 8) UUID that holds a page id
 
 
-def record_uri(page_id: int) -> str:
-    """The record's name: a UUID that holds the 64 bits of the page id."""
+def record_uri(page_id: int | None) -> str:
+    """The record's name: a UUID that holds the 64 bits of the page id, or a random one."""
+    if page_id is None:
+        return f"<urn:uuid:{uuid.uuid4()}>"
     bits = page_id & (1 << 64) - 1
     low = 1 << 63 | bits & (1 << 62) - 1
     return f"<urn:uuid:{uuid.UUID(int=(ID_SPACE | bits >> 62) << 64 | low)}>"
 
 
-def page_of(uri: str) -> int:
-    """The page id in a name made by ``record_uri``."""
+def page_of(uri: str) -> int | None:
+    """The page id in a name made by ``record_uri``; none in a random name."""
     value = uuid.UUID(uri.strip("<>").removeprefix("urn:uuid:")).int
+    if value >> 66 != ID_SPACE >> 2:
+        return None
     bits = (value >> 64 & 3) << 62 | value & (1 << 62) - 1
     return bits - (1 << 64) if bits >> 63 else bits
 
@@ -55,7 +59,9 @@ def _header(lines: dict[str, str]) -> bytes:
     return "".join(f"{name}: {value}\r\n" for name, value in clean.items()).encode() + b"\r\n"
 
 
-def warc_record(page_id: int, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def warc_record(
+    page_id: int | None, url: str, payload: bytes, refers_to: int | None, date: str
+) -> bytes:
     """One WARC 1.1 record: a response, or a revisit of the page ``refers_to``."""
     http = b"HTTP/1.1 200 OK\r\n" + _header(
         {"Content-Type": "text/html; charset=utf-8", "Content-Length": str(len(payload))}
@@ -96,20 +102,20 @@ def write_archives(
     Each archive starts with the dictionary in a skippable frame, then has one Zstandard frame
     per record, so a record can be read on its own. Of pages with equal payloads of at least
     ``min_revisit_bytes`` that with the smallest id is a response and the others revisit it;
-    rows that repeat that id are responses too. Null payloads and URLs count as empty; rows
-    without an id are not archived, since a record needs a name; an empty table gives no
-    archive. Other columns are ignored.
+    rows that repeat that id are responses too. Null payloads and URLs count as empty; pages
+    without an id get a random record name; an empty table gives no archive. Other columns are ignored.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.where(F.col(id_column).isNotNull()).select(
+    rows = pages.select(
         F.col(id_column).cast("long").alias("id"),
         F.coalesce(url_column, F.lit("")).alias("url"),
         F.coalesce(payload_column, F.lit("")).alias("payload"),
     )
     # Ids are drawn by themselves, so that no task sends payloads that are not used.
-    drawn = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_RECORDS).distinct()
+    drawn = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_RECORDS)
+    drawn = drawn.distinct().withColumnRenamed("id", "drawn")
     sample = (
-        rows.join(F.broadcast(drawn), "id")
+        rows.join(F.broadcast(drawn), F.col("id").eqNullSafe(F.col("drawn")))
         .select("id", "url", F.substring("payload", 1, SAMPLE_CHARACTERS).alias("payload"))
         .limit(SAMPLE_RECORDS)
         .collect()
@@ -130,7 +136,8 @@ def write_archives(
             while batch is not None:
                 for page, url, payload, first in batch.itertuples(index=False):
                     source = None if pd.isna(first) or first == page else int(first)
-                    record = warc_record(page, url, payload.encode(), source, date)
+                    name = None if pd.isna(page) else int(page)
+                    record = warc_record(name, url, payload.encode(), source, date)
                     stream.write(compressor.compress(record))
                 records += len(batch)
                 batch = next(batches, None)
@@ -145,14 +152,17 @@ def write_archives(
         .where("copies > 1")
         .select("digest", "first")
     )
-    named = keyed.join(firsts, "digest", "left").select("id", "url", "payload", "first")
+    # As text, since pandas turns a column of numbers and nulls into inexact ones.
+    named = keyed.join(firsts, "digest", "left").select(
+        F.col("id").cast("string"), "url", "payload", F.col("first").cast("string")
+    )
     return stored(named.mapInPandas(write, "path string, records long"))
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """Read the records of archives listed by ``path``.
 
-    Returns page_id, url, record_type, refers_to (a page id, for revisits), payload_digest and
+    Returns page_id (null for a random record name), url, record_type, refers_to (a page id, for revisits), payload_digest and
     payload_bytes (both of the full payload), payload (null for revisits) and intact: whether
     the payload read has the digest stated. Records are decompressed one after the other.
     """
@@ -191,6 +201,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     revisit or (payload_digest(payload) == digest and len(payload) == length),
                 )
 
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        found = pd.DataFrame(rows, columns=names, dtype=object)
+        return found.astype({"page_id": "Int64", "refers_to": "Int64"})
+
     names = "page_id url record_type refers_to payload_digest payload_bytes payload intact".split()
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,9 +214,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 for record in records(path):
                     rows.append(record)
                     if len(rows) == 1000:
-                        yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                        yield table(rows)
                         rows = []
-                yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                yield table(rows)
 
     return archives.select("path").mapInPandas(
         read,
