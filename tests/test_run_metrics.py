@@ -323,3 +323,11 @@ def test_random_run_records_match_plain_python(spark, tmp_path_factory, records)
     assert [(g[0], g[1], g[2], g[4]) for g in got] == [(w[0], w[1], w[2], w[4]) for w in want]
     for g, w in zip(got, want):
         assert (g[3] is None and w[3] is None) or math.isclose(g[3], w[3], rel_tol=1e-12, abs_tol=1e-300)
+
+
+def test_summaries_are_read_without_listing_file_names(spark, sf0001, monkeypatch):
+    def listed(self):
+        raise AssertionError("file names were listed on the driver")
+
+    monkeypatch.setattr(type(spark.range(1)), "inputFiles", listed)
+    assert RM.publish_run_summaries(spark, sf0001).count() > 0

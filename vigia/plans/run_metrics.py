@@ -22,7 +22,7 @@ from vigia.session import checkpoint_dir, fresh_dir, table_path
 from vigia.sinks.json import sink_run_json, sink_summary_json
 from vigia.sources import reports as RS
 from vigia.sources import run_records as RR
-from vigia.sources.files import read_folder
+from vigia.sources.files import scan_folder
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,9 +262,9 @@ def publish_run_summaries(spark: SparkSession, data_dir: str, out_dir: str | Non
     records = RS.typed_records(RS.report_lines(reports)).checkpoint()
     infinite = F.abs("double_value") == float("inf")
     sink_run_json(reports, records.where(~F.coalesce(infinite, F.lit(False))), out_dir)
-    means = _means(RR.run_files(read_folder(spark, out_dir, ".json"))).where(F.abs("mean") < float("inf")).checkpoint()
+    means = _means(RR.run_files(scan_folder(spark, out_dir, ".json"))).where(F.abs("mean") < float("inf")).checkpoint()
     sink_summary_json(means, means, out_dir)
-    published = RR.entries(RR.json_files(read_folder(spark, out_dir, ".json")))
+    published = RR.entries(RR.json_files(scan_folder(spark, out_dir, ".json")))
     return published.select("file_name", "key", "number", "text")
 
 
