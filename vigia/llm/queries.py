@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.archives import read_archives, write_archives
+from vigia.llm.hidden_markov import learn_language_model, score_texts
 from vigia.llm.language import identify_language, learn_dictionaries
 from vigia.llm.lines import drop_boilerplate_lines
 from vigia.llm.mixing import estimated_tokens, mix_sources
@@ -94,3 +95,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_texts(docs, learn_language_model(docs.where(F.coalesce(~unseen, F.lit(True)))))
+    return scores.select(
+        "doc_id",
+        F.coalesce(unseen, F.lit(False)).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
