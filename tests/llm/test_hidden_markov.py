@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vigia.llm import hidden_markov as hm
 
+SYMBOLS = 3000
 SCHEMA = "doc_id long, text string, n_tokens string, word string, row string"
 
 
@@ -22,8 +23,8 @@ def _words(text):
 
 def _random_model():
     rng = np.random.default_rng(5)
-    counts = rng.gamma(0.5, size=(hm.SYMBOLS + hm.STATES + 1, hm.STATES))
-    return hm.Model.fitted(counts, np.ones(hm.SYMBOLS))
+    counts = rng.gamma(0.5, size=(SYMBOLS + hm.STATES + 1, hm.STATES))
+    return hm.Model.fitted(counts, np.ones(SYMBOLS))
 
 
 def _forward(model, symbols):
@@ -37,7 +38,7 @@ def _forward(model, symbols):
 def test_likelihood_is_that_of_the_plain_recursion():
     model, rng = _random_model(), np.random.default_rng(6)
     lengths = np.array([1, 40, 7, 33, 1, 16, 17])
-    sequence = rng.integers(0, hm.SYMBOLS, lengths.sum())
+    sequence = rng.integers(0, SYMBOLS, lengths.sum())
     parts = np.split(sequence, np.cumsum(lengths)[:-1])
     want = [math.log10(_forward(model, part)[-1].sum()) for part in parts]
     assert np.allclose(model.log10_likelihood(sequence, lengths), want, rtol=1e-12)
@@ -47,7 +48,7 @@ def test_expected_counts_are_those_of_all_state_paths():
     model, rng = _random_model(), np.random.default_rng(7)
     lengths = np.array([1, 9, 4, 12])
     sequence = rng.integers(0, 50, lengths.sum())
-    want = np.zeros((hm.SYMBOLS + hm.STATES + 1, hm.STATES))
+    want = np.zeros((SYMBOLS + hm.STATES + 1, hm.STATES))
     for part in np.split(sequence, np.cumsum(lengths)[:-1]):
         ahead, behind = _forward(model, part), [np.ones(hm.STATES)]
         for symbol in part[:0:-1]:
@@ -57,7 +58,7 @@ def test_expected_counts_are_those_of_all_state_paths():
             want[symbol] += ahead[t] * behind[t] / whole
             if t:
                 step = model.emits[symbol] * behind[t]
-                want[hm.SYMBOLS : -1] += ahead[t - 1][:, None] * model.moves * step / whole
+                want[SYMBOLS : -1] += ahead[t - 1][:, None] * model.moves * step / whole
         want[-1] += ahead[0] * behind[0] / whole
     assert np.allclose(model.expected_counts(sequence, lengths), want)
 
@@ -66,14 +67,15 @@ def test_long_texts_are_counted_in_full():
     model = _random_model()
     lengths = np.array([3 * hm.PIECE + 5, 1, hm.PIECE])
     counts = model.expected_counts(np.arange(lengths.sum()) % 99, lengths)
-    assert np.allclose(counts[: hm.SYMBOLS].sum(), lengths.sum())
+    assert np.allclose(counts[: SYMBOLS].sum(), lengths.sum())
     assert np.allclose(counts[-1].sum(), 3)
 
 
 @pytest.fixture
 def few_common_words(monkeypatch):
     """Most words are rare and looked up by the join, as in a large corpus."""
-    monkeypatch.setattr(hm, "COMMON_WORDS", 5)
+    monkeypatch.setattr(hm, "COMMON_SHARE", 0.15)
+    monkeypatch.setattr(hm, "SYMBOL_SHARE", 0.2)
 
 
 def test_scores_of_odd_texts(spark, few_common_words):

@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 from vigia.llm.storage import stored
 
 STATES = 8
-#: The most common words, whose counts every task holds (16 bytes each).
-COMMON_WORDS = 65_536
-#: How many of these have a symbol of their own.
-SYMBOL_WORDS = 16_384
+#: Words that are more than this share of all are known to every task: a million at most.
+COMMON_SHARE = 1e-6
+#: Words that are more than this share of all have a symbol of their own: 100,000 at most.
+SYMBOL_SHARE = 1e-5
 #: Symbols that all other words share, by the hash of their last three bytes.
 ENDINGS = 1024
-#: The symbol after the last word of a text.
-END = SYMBOL_WORDS + ENDINGS
-SYMBOLS = END + 1
+#: The symbol after the last word of a text. Those of single words follow it.
+END = ENDINGS
 #: Training texts read in each pass, in 64ths: together all of them, once.
 SHARES = (1, 1, 2, 4, 8, 16, 32)
 #: What earlier passes count for in the next one.
@@ -110,20 +109,19 @@ class Vocabulary:
         """Count (-1 if not common) and symbol of the different words."""
         at = np.minimum(np.searchsorted(self.hashes, words.hashes), max(len(self.hashes) - 1, 0))
         if not len(self.hashes):
-            return np.full(len(at), -1), SYMBOL_WORDS + words.endings
+            return np.full(len(at), -1), words.endings
         common = self.hashes[at] == words.hashes
         own = common & (self.symbols[at] >= 0)
         return (
             np.where(common, self.counts[at], -1),
-            np.where(own, self.symbols[at], SYMBOL_WORDS + words.endings),
+            np.where(own, self.symbols[at], words.endings),
         )
 
     def symbol_totals(self) -> np.ndarray:
-        totals = np.zeros(SYMBOLS)
+        """How often the training texts hold each symbol."""
         own = self.symbols >= 0
+        totals = np.r_[self.ending_tokens, self.texts, np.zeros(own.sum())]
         totals[self.symbols[own]] = self.counts[own]
-        totals[SYMBOL_WORDS:END] = self.ending_tokens
-        totals[END] = self.texts
         return totals
 
 
@@ -143,7 +141,7 @@ class Model:
     @staticmethod
     def initial(totals: np.ndarray) -> Model:
         """States that differ by chance and tend to stay."""
-        chance = np.random.default_rng(0).gamma(4, size=(SYMBOLS, STATES))
+        chance = np.random.default_rng(0).gamma(4, size=(len(totals), STATES))
         moves = np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)
         return Model.fitted(np.vstack([chance * totals[:, None], moves, np.ones((1, STATES))]), totals)
 
@@ -151,8 +149,8 @@ class Model:
     def fitted(counts: np.ndarray, totals: np.ndarray) -> Model:
         """The model that expected counts (symbols, then moves, then first states) suggest."""
         overall = (totals + 1) / (totals + 1).sum()
-        emits = counts[:SYMBOLS] + PRIOR * overall[:, None]
-        moves = counts[SYMBOLS:-1] + 0.01
+        emits = counts[: len(totals)] + PRIOR * overall[:, None]
+        moves = counts[len(totals) : -1] + 0.01
         start = counts[-1] + 0.01
         return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
 
@@ -212,12 +210,9 @@ class Model:
             moves += forward[edges[t] : edges[t] + longer].T @ known
             forward[now] *= behind
             known = behind * emits[now]
-        counts = np.empty((SYMBOLS + STATES + 1, STATES))
-        for k in range(STATES):
-            counts[:SYMBOLS, k] = np.bincount(symbols, weights=forward[:, k], minlength=SYMBOLS)
-        counts[SYMBOLS:-1] = moves * self.moves
-        counts[-1] = forward[: running[0]][opening].sum(0)
-        return counts
+        each = [np.bincount(symbols, weights=state, minlength=len(self.emits)) for state in forward.T]
+        first = forward[: running[0]][opening].sum(0)
+        return np.vstack([np.stack(each, axis=1), moves * self.moves, first])
 
 
 def _learn_vocabulary(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
@@ -227,31 +222,30 @@ def _learn_vocabulary(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
         .groupBy("word")
         .agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
     )
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
     endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
-    number, own = texts.count(), common[:SYMBOL_WORDS]
-    symbols = np.where(np.arange(len(common)) < SYMBOL_WORDS, np.arange(len(common)), -1)
-    by_hash = np.argsort(common["word"].to_numpy(), kind="stable")
-    all_endings = endings["ending"].to_numpy(np.int64)
-    own_endings = own["ending"].to_numpy(np.int64)
+    words, number = int(endings["n"].sum()), texts.count()
+    common = counts.where(F.col("n") > COMMON_SHARE * words).toPandas().sort_values("word")
+    own = common["n"].to_numpy() > SYMBOL_SHARE * words
+    keys, own_keys = (frame["ending"].to_numpy(np.int64) for frame in (endings, common[own]))
     return Vocabulary(
-        tokens=int(endings["n"].sum()) + number,
+        tokens=words + number,
         types=int(endings["types"].sum()) + (number > 0),
         texts=number,
-        hashes=common["word"].to_numpy(np.int64)[by_hash],
-        counts=common["n"].to_numpy(np.int64)[by_hash],
-        symbols=symbols[by_hash],
-        ending_tokens=np.bincount(all_endings, endings["n"], ENDINGS) - np.bincount(own_endings, own["n"], ENDINGS),
-        ending_types=np.bincount(all_endings, endings["types"], ENDINGS) - np.bincount(own_endings, minlength=ENDINGS),
+        hashes=common["word"].to_numpy(np.int64),
+        counts=common["n"].to_numpy(np.int64),
+        symbols=np.where(own, END + np.cumsum(own), -1),
+        ending_tokens=np.bincount(keys, endings["n"], ENDINGS) - np.bincount(own_keys, common["n"][own], ENDINGS),
+        ending_types=np.bincount(keys, endings["types"], ENDINGS) - np.bincount(own_keys, minlength=ENDINGS),
     ), counts.select("word", "n")
 
 
 def _pass(texts: DataFrame, vocabulary: Vocabulary, model: Model) -> np.ndarray:
     """Expected counts over all ``texts``, added up over the partitions."""
     names = [f"state{k}" for k in range(STATES)]
+    shape = (len(model.emits) + STATES + 1, STATES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((SYMBOLS + STATES + 1, STATES))
+        total = np.zeros(shape)
         for batch in _steps(batches, TRAINING_STEP_BYTES):
             words = split_words(batch["text"])
             total += model.expected_counts(*_sequences(words, vocabulary.look_up(words)[1]))
@@ -264,7 +258,7 @@ def _pass(texts: DataFrame, vocabulary: Vocabulary, model: Model) -> np.ndarray:
         .agg(*(F.sum(name).alias(name) for name in names))
         .toPandas()
     )
-    result = np.zeros((SYMBOLS + STATES + 1, STATES))
+    result = np.zeros(shape)
     result[found["row"].to_numpy(np.int64)] = found[names].to_numpy()
     return result
 
@@ -336,7 +330,7 @@ def score_texts(
         for batch in _steps(batches):
             words = split_words(batch["text"])
             counts, symbols = vocabulary.look_up(words)
-            shared = symbols >= SYMBOL_WORDS
+            shared = symbols < ENDINGS
             known = np.log10(np.maximum(counts, 0) + 1)
             within = np.where(shared, known - per_ending[words.endings], 0)
             yield pa.record_batch(
