@@ -24,7 +24,9 @@ from vigia.session import fresh_dir
 SCALE = 256
 BLOCK_ROWS = 1024
 #: Anchors sent to all tasks at once; more are searched for in several passes.
-PASS_ANCHORS = 65_536
+PASS_ANCHORS = 8192
+#: Rows found before a task drops those that others of the same window surpass.
+HELD_ROWS = 1_000_000
 #: Anchors compared with a block in one step.
 STEP_ANCHORS = 512
 BLOCKS = (
@@ -157,6 +159,12 @@ def _find_positives(anchors: pd.DataFrame, count: int) -> Callable:
     return find
 
 
+def _hardest(found: list[pd.DataFrame], count: int) -> pd.DataFrame:
+    """The first ``count`` rows of every window, of what a task has found so far."""
+    rows = pd.concat(found).sort_values(["negative_score", "negative_id"], ascending=[False, True])
+    return rows.groupby(["anchor_id", "positive_id"]).head(count)
+
+
 def _find_negatives(anchors: pd.DataFrame, count: int, least: int, most: int) -> tuple[Callable, Callable]:
     """Two steps over blocks: which must be read, and the best rows of each window in those.
 
@@ -192,9 +200,11 @@ def _find_negatives(anchors: pd.DataFrame, count: int, least: int, most: int) ->
             yield batch.loc[needed, ["block"]]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        steps = windows()
+        steps, kept = windows(), []
         for block in (row for batch in batches for row in batch.itertuples()):
             rows = np.frombuffer(block.vectors, "<f8").reshape(len(block.ids), -1)
+            if sum(map(len, kept)) > HELD_ROWS:
+                kept = [_hardest(kept, count)]
             for vectors, ids, labels, positives, limits in steps:
                 asked = np.flatnonzero(touched(block, vectors, labels, limits))
                 if not len(asked):
@@ -209,7 +219,7 @@ def _find_negatives(anchors: pd.DataFrame, count: int, least: int, most: int) ->
                     inside = np.minimum(places, len(rows) - 1)
                     held = np.take_along_axis(scores, inside, axis=1)
                     row, place = np.nonzero((places < len(rows)) & (held >= least * limit[:, None]) & (held > -np.inf))
-                    yield pd.DataFrame(
+                    kept.append(pd.DataFrame(
                         {
                             "anchor_id": ids[asked[row]],
                             "positive_id": np.array([positives[asked[r]][column] for r in row], np.int64),
@@ -217,7 +227,9 @@ def _find_negatives(anchors: pd.DataFrame, count: int, least: int, most: int) ->
                             "negative_id": block.ids[order[row, inside[row, place]]],
                             "negative_score": (held[row, place] / 100).round().astype(np.int64),
                         }
-                    )
+                    ))
+        if kept:
+            yield _hardest(kept, count)
 
     return choose, find
 

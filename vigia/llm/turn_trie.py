@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
-from itertools import accumulate
+from itertools import accumulate, groupby, islice
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
@@ -21,6 +21,9 @@ from vigia.llm.storage import stored
 
 #: Hash of no turns: the root.
 ROOT = bytes(16)
+#: Sequences inserted at once for each turn by which some leave the trie.
+BATCH = 16
+NODES = "node binary, parent binary, above int, depth int, hashes array<binary>, totals array<long>, before long"
 #: Ids joined into one piece of text before a list of ids is hashed.
 IDS_IN_PIECE = 4096
 
@@ -125,13 +128,39 @@ def _split(trie: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
+def _branches(sequences: list[tuple[list, list]], known: int) -> Iterator[tuple]:
+    """Nodes of different sequences that all go on from depth ``known`` by the same turn."""
+    waiting = [(sorted(sequences), known)]
+    while waiting:
+        group, above = waiting.pop()
+        (hashes, totals), (last, _) = group[0], group[-1]
+        depth = above + 1
+        while depth < len(hashes) and hashes[depth] == last[depth]:  # so all between them agree
+            depth += 1
+        parent, before = (hashes[above - 1], totals[above - 1]) if above else (ROOT, 0)
+        yield hashes[depth - 1], parent, above, depth, hashes[above:depth], totals[above:depth], before
+        if len(group) > 1:
+            waiting += [(list(part), depth) for _, part in groupby(group, lambda row: row[0][depth])]
+
+
+def _new_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``_branches`` of all rows that leave the trie by the same turn; these follow each other."""
+    rows = (row for batch in batches for row in zip(batch["next"], batch["known"], batch["hashes"], batch["totals"], strict=True))
+    nodes = (
+        node
+        for (_, known), group in groupby(rows, lambda row: row[:2])
+        for node in _branches([(hashes.tolist(), totals.tolist()) for *_, hashes, totals in group], known)
+    )
+    while found := list(islice(nodes, 10_000)):
+        yield pd.DataFrame(found, columns=["node", "parent", "above", "depth", "hashes", "totals", "before"])
+
+
 def build_trie(sequences: DataFrame) -> DataFrame:
     """Compacted nodes of a trie of different ``sequences`` (sequence, hashes, totals).
 
-    Each batch inserts one sequence for every turn by which some leave the trie; the others go on
-    from there. The one inserted is the smallest by hash, in effect a random one, so the
-    number of batches grows with the logarithm of the number of sequences, as the depth of
-    quicksort does.
+    Each batch inserts up to ``BATCH`` sequences for every turn by which some leave the trie; the
+    others go on from there. Those inserted are the smallest by hash, in effect random ones,
+    so the number of batches grows with the logarithm of the number of sequences at most.
 
     Returns ``node`` and ``parent`` (hashes of all turns down to their ends), ``above`` and
     ``depth`` (the ends' depths), and the run's ``hashes`` and running ``totals`` with the total
@@ -139,34 +168,21 @@ def build_trie(sequences: DataFrame) -> DataFrame:
     """
     rest = stored(sequences.withColumn("known", F.lit(0)))
     longest = rest.agg(F.max(F.size("hashes"))).first()[0] or 0
-    trie = rest.sparkSession.createDataFrame(
-        [],
-        "node binary, parent binary, above int, depth int, hashes array<binary>, totals array<long>, before long, handle binary",
-    )
+    trie = rest.sparkSession.createDataFrame([], f"{NODES}, handle binary")
+    smallest = Window.partitionBy("next").orderBy("sequence")
     while not rest.isEmpty():
-        exits = stored(_exits(rest, trie, longest.bit_length()))
-        chosen = stored(
-            exits.groupBy(F.get("hashes", F.col("known")).alias("next"))
-            .agg(F.min(F.struct("sequence", "hashes", "totals", "known", "edge")).alias("row"))
-            .select("row.*")
-        )
-        length = F.size("hashes") - F.col("known")
-
-        def before(name: str, default: Column) -> Column:
-            return F.when(F.col("known") == 0, default).otherwise(F.get(name, F.col("known") - 1))
-
-        leaves = chosen.select(
-            F.col("sequence").alias("node"),
-            before("hashes", F.lit(ROOT)).alias("parent"),
-            F.col("known").alias("above"),
-            F.size("hashes").alias("depth"),
-            F.slice("hashes", F.col("known") + 1, length).alias("hashes"),
-            F.slice("totals", F.col("known") + 1, length).alias("totals"),
-            before("totals", F.lit(0).cast("long")).alias("before"),
+        located = _exits(rest, trie, longest.bit_length()).withColumn("next", F.get("hashes", F.col("known")))
+        exits = stored(located)
+        chosen = stored(exits.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= BATCH))
+        new = (
+            chosen.select("next", "known", "hashes", "totals")
+            .repartition("next")
+            .sortWithinPartitions("next")
+            .mapInPandas(_new_nodes, NODES)
         )
         cuts = chosen.where("edge is not null").groupBy("edge").agg(F.collect_set("known").alias("depths"))
-        trie = stored(_with_handle(_split(trie, cuts).unionByName(leaves)))
-        rest = stored(exits.join(chosen.select("sequence"), "sequence", "left_anti").drop("edge"))
+        trie = stored(_with_handle(_split(trie, cuts).unionByName(new)))
+        rest = stored(exits.join(chosen.select("sequence"), "sequence", "left_anti").drop("edge", "next"))
     return trie
 
 
