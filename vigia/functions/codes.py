@@ -70,6 +70,19 @@ STATE_CODES = [
     "PB", "PE", "PI", "PR", "RJ", "RN", "RO", "RR", "RS", "SC", "SE", "SP", "TO",
 ]
 
+# The states that border each state.
+NEIGHBOURS = {
+    state: others.split()
+    for state, others in {
+        "AC": "AM RO", "AL": "BA PE SE", "AM": "AC MT PA RO RR", "AP": "PA", "BA": "AL ES GO MG PE PI SE TO",
+        "CE": "PB PE PI RN", "DF": "GO MG", "ES": "BA MG RJ", "GO": "BA DF MG MS MT TO", "MA": "PA PI TO",
+        "MG": "BA DF ES GO MS RJ SP", "MS": "GO MG MT PR SP", "MT": "AM GO MS PA RO TO", "PA": "AM AP MA MT RR TO",
+        "PB": "CE PE RN", "PE": "AL BA CE PB PI", "PI": "BA CE MA PE TO", "PR": "MS SC SP", "RJ": "ES MG SP",
+        "RN": "CE PB", "RO": "AC AM MT", "RR": "AM PA", "RS": "SC", "SC": "PR RS", "SE": "AL BA",
+        "SP": "MG MS PR RJ", "TO": "BA GO MA MT PA PI",
+    }.items()
+}
+
 # Keys of the weekly marts.
 WEEK, STATE, BAND, YEAR, STATUS = "SEM_NOT", "SG_UF_NOT", "FAIXA_ETARIA", "ANO", "VAC_COV_STATUS"
 MART_KEYS = [WEEK, STATE, BAND]
