@@ -15,6 +15,10 @@ from vigia.llm.storage import stored
 EDGES = "node long, near long, cosine float, grp long, near_grp long"
 #: Vectors compared with each other along one random order.
 ORDER_BLOCK = 256
+#: Random planes that place a vector in an order.
+PLANES = 20
+#: Longest list of neighbours; exact comparisons within groups see to what lies beyond it.
+MOST_NEIGHBOURS = 40
 #: Vectors of a group in one block; two blocks at most are compared in one step.
 GROUP_BLOCK = 1000
 #: What single precision may lose; exact cosines decide in the end.
@@ -70,33 +74,34 @@ def _units(values: list[bytes] | pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(values), "<f4").reshape(len(values), -1)
 
 
-def _along_random_order(nodes: DataFrame, seed: int, count: int) -> DataFrame:
-    """Neighbours within blocks of a random order in which close vectors tend to be close.
+def _places(units: np.ndarray, seed: int, orders: int) -> np.ndarray:
+    """Places in random orders in which close vectors tend to be close, one column per order.
 
-    The order sorts by the sides of 20 random planes on which a vector lies, so its blocks
+    An order sorts by the sides of ``PLANES`` random planes on which a vector lies, so its blocks
     have the same size however the vectors are distributed.
     """
+    planes = np.random.default_rng([seed, units.shape[1]]).normal(size=(units.shape[1], orders * PLANES))
+    sides = (units @ planes > 0).reshape(len(units), orders, PLANES)
+    return sides @ (1 << np.arange(PLANES)[::-1])
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for size, rows in batch.groupby(batch["unit"].str.len()):
-                planes = np.random.default_rng([seed, size]).normal(size=(size // 4, 20))
-                sides = _units(rows["unit"]) @ planes > 0
-                yield rows.assign(place=sides @ (1 << np.arange(20)[::-1]))
+
+def _along_random_orders(nodes: DataFrame, orders: list[int], count: int) -> DataFrame:
+    """Neighbours within blocks of some of the random orders in ``places``."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, rows in batch.groupby("kind", sort=False):
+            for _, rows in batch.groupby(["order", "kind"], sort=False):
                 for at in range(0, len(rows), ORDER_BLOCK):
                     block = rows.iloc[at : at + ORDER_BLOCK]
                     ids, groups = block["node"].to_numpy(), block["grp"].to_numpy()
                     yield _edges(ids, groups, _nearest(ids, groups, _units(block["unit"]), count))
 
-    columns = nodes.select("node", "grp", "kind", "unit")
+    key = ["order", "kind", "place", "node"]
     return (
-        columns.mapInPandas(place, "node long, grp long, kind string, unit binary, place long")
-        .repartitionByRange("kind", "place", "node")
-        .sortWithinPartitions("kind", "place", "node")
+        nodes.withColumn("order", F.explode(F.lit(orders)))
+        .select("node", "grp", "kind", "unit", "order", F.get("places", F.col("order")).alias("place"))
+        .repartitionByRange(*key)
+        .sortWithinPartitions(*key)
         .mapInPandas(compare, EDGES)
     )
 
@@ -313,7 +318,9 @@ def link_near_vectors(
     A graph of near vectors starts from random orders and is refined through neighbours of
     neighbours. Links join vectors to groups. From then on each vector lists its nearest
     ``neighbours`` within its group and, apart from them, the nearest other groups, so further
-    rounds find the links between groups however large these are. After each round one vector
+    rounds find the links between groups however large these are. If a list holds nothing but
+    links, it may hide others, so lists get twice the length in the next round, up to
+    ``MOST_NEIGHBOURS``. After each round one vector
     each of ``audited`` groups, and as many vectors without a link, are compared with all
     others; ``on_audit`` gets the share of their links that the groups hold. Few links in a
     large table can escape such a sample, so rounds go on until that share reaches
@@ -333,7 +340,8 @@ def link_near_vectors(
         for batch in batches:
             for _, part in batch.groupby("kind"):
                 units = _normed(part["vector"]).astype("<f4")
-                yield part.assign(unit=[unit.tobytes() for unit in units])
+                places = _places(units, seed, 2 * max_rounds)
+                yield part.assign(unit=[unit.tobytes() for unit in units], places=list(places))
 
     nodes = stored(
         rows.where("usable")
@@ -342,14 +350,13 @@ def link_near_vectors(
         .withColumn("node", F.monotonically_increasing_id())
         .mapInPandas(
             add_units,
-            "kind string, vector array<double>, lowest long, copies long, node long, unit binary",
+            "kind string, vector array<double>, lowest long, copies long, node long, unit binary, places array<long>",
         )
     )
-    grouped = nodes.select("node", "kind", "unit", F.col("node").alias("grp"))
+    grouped = nodes.select("node", "kind", "unit", "places", F.col("node").alias("grp"))
     graph = None
     for turn in range(max_rounds):
-        orders = [_along_random_order(grouped, seed + 2 * turn + i, neighbours) for i in range(2)]
-        found = orders[0].unionByName(orders[1])
+        found = _along_random_orders(grouped, [2 * turn, 2 * turn + 1], neighbours)
         graph = stored(_best(found if graph is None else found.unionByName(graph), neighbours))
         graph = stored(
             _best(graph.unionByName(_through_neighbours(graph, grouped, neighbours)), neighbours)
@@ -364,6 +371,9 @@ def link_near_vectors(
             on_audit(recall)
         if recall >= min_recall and changed <= 1 - min_recall:
             break
+        links = graph.where(F.col("cosine") >= min_cosine - SLACK).groupBy("node").agg(F.count("*").alias("links"))
+        if not links.where(F.col("links") >= neighbours).isEmpty():
+            neighbours = min(2 * neighbours, MOST_NEIGHBOURS)
     else:  # compare all vectors of a label
         whole = nodes.groupBy("kind").agg(F.min("node").alias("grp"))
         grouped = nodes.select("node", "kind").join(whole, "kind")
