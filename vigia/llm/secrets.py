@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 
+_SCHEME = r"(?i:https?|jdbc|ftp|postgres|mysql|mongodb)://"
+
 #: Kinds of findings in the order of their rank: (kind, part, pattern, group, least length).
 #: Findings that are too short are dropped after the search, so they still hide what they cover.
 STRONG = [
@@ -31,13 +33,16 @@ WEAK = [
     (
         "opaque",
         "secret",
-        r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}",
-        0,
+        # The text of a link is no secret: it is found first, with an empty group.
+        rf"{_SCHEME}[^\s\"'<>]*"
+        r"|(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])(?=[A-Za-z+/_-]*[0-9])([A-Za-z0-9+/_-]{20,})",
+        1,
         20,
     ),
-    ("endpoint", "endpoint", r"(?i:https?|jdbc|ftp|postgres|mysql|mongodb)://[A-Za-z0-9.-]+", 0, 10),
+    ("endpoint", "endpoint", rf"{_SCHEME}[A-Za-z0-9.-]+", 0, 10),
 ]
 KINDS = STRONG + WEAK
+LOGIN, OPAQUE = 3, 4
 
 
 def _matches(text: Column, rank: int) -> Column:
@@ -81,7 +86,9 @@ def find_secrets(
     Strong findings (assigned values, access keys, long hexadecimal strings) always count. Weak
     candidates (logins, opaque strings, endpoints) count only if a complementary part starts
     or ends within ``scope`` characters: an opaque string needs an identifier or an endpoint,
-    an identifier or endpoint needs a secret. Strong findings serve as such parts too.
+    an identifier or endpoint needs a secret. Strong findings serve as such parts too. A weak
+    candidate that overlaps a strong finding does not count, nor does an opaque string within a
+    login or link, so nothing is its own counterpart.
 
     Returns one row per input row: the id, the number of each strong kind as n_<kind>,
     ``strong_spans`` and ``spans`` (all), both as ``kind:start:end`` by start, joined by commas.
@@ -107,8 +114,6 @@ def find_secrets(
         .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto))
         .withColumn("start", F.col("end") - F.col("size"))
     )
-    parts = F.array(*[F.lit(part) for _, part, *_ in KINDS])
-    placed = placed.withColumn("part", F.when(F.col("valid"), parts[F.col("rank")]))
     earlier = Window.partitionBy(*key).orderBy("start", "rank").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -116,6 +121,18 @@ def find_secrets(
         Window.unboundedPreceding, -1
     )
 
+    def overlaps(rank: Column) -> Column:
+        before = F.max(F.when(F.col("valid") & rank, F.col("end"))).over(earlier)
+        after = F.min(F.when(F.col("valid") & rank, F.col("start"))).over(later)
+        return F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+
+    parts = F.array(*[F.lit(part) for _, part, *_ in KINDS])
+    rank = F.col("rank")
+    hidden = (rank >= len(STRONG)) & (overlaps(rank < len(STRONG)) | ((rank == OPAQUE) & overlaps(rank == LOGIN)))
+    placed = placed.withColumn("valid", F.col("valid") & ~hidden).withColumn(
+        "part", F.when(F.col("valid"), parts[rank])
+    )
+
     def near(part: str) -> Column:
         before = F.max(F.when(F.col("part") == part, F.col("end"))).over(earlier)
         after = F.min(F.when(F.col("part") == part, F.col("start"))).over(later)
