@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import re
 
 from vigia.llm.fingerprints import (
     document_fingerprint,
@@ -25,6 +27,30 @@ def test_order_does_not_matter_but_repeats_do():
     assert (multiset_hash("\n".join(parts)) != multiset_hash("\n".join([*parts, parts[0]]))).any()
 
 
+def _plain(text):
+    """The same fingerprint, number by number."""
+    total = [0] * 198
+    for part in re.split(r"\n|(?<=[.!?]) ", text):
+        if part.strip():
+            digest = hashlib.blake2b(part.strip().encode(), digest_size=24).digest()
+            bits = [byte >> bit & 1 for byte in digest for bit in range(7, -1, -1)]
+            numbers = [int.from_bytes(digest[i : i + 4], "little") for i in range(0, 24, 4)]
+            total = [(a + b) % 2**32 for a, b in zip(total, [2 * b - 1 for b in bits] + numbers, strict=True)]
+    return total
+
+
+def test_matches_a_plain_sum():
+    for text in ("", "one", "one. two! three\nfour\n\n four", "a\n" * 700):
+        assert multiset_hash(text).tolist() == _plain(text)
+
+
+def test_many_repeats_stay_apart():
+    texts = ["", "alpha\n" * 32768, "beta\n" * 32768, "alpha\n" * 65536, "beta\n" * 65536]
+    prints = [multiset_hash(text).tobytes() for text in texts]
+    assert len(set(prints)) == len(texts)
+    assert likeness(prints[1], prints[2]) < 0.3 < likeness(prints[1], prints[3])
+
+
 def test_likeness_follows_the_shared_part():
     parts = _parts(3, 400)
     one = multiset_hash("\n".join(parts[:300])).tobytes()
