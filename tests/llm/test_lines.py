@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import cache
+
+import numpy as np
 
 from vigia.llm.lines import drop_boilerplate_lines
 
 SCHEMA = "id long, source string, text string, lines string, host string"
 
 
-def _expected(rows, max_ratio, min_pages):
+@cache
+def _surely_shared(pages, total):
+    """The smallest share at which so many pages are three standard errors off."""
+    shares = np.linspace(0, 1, 100_001)
+    return shares[(pages / total - shares) ** 2 <= 9 * shares * (1 - shares) / total + 1e-12].min()
+
+
+def _expected(rows, max_ratio):
     pages = {(host, text) for _, host, text, *_ in rows if host is not None and text is not None}
     totals = Counter(host for host, _ in pages)
     counts = Counter(
@@ -24,7 +34,7 @@ def _expected(rows, max_ratio, min_pages):
             for line in text.split("\n")
             if not (key := line.strip(" \t\r"))
             or counts[host, key] < 2
-            or counts[host, key] <= (max_ratio if counts[host, key] >= min_pages else 0.7) * totals[host]
+            or _surely_shared(counts[host, key], totals[host]) <= max_ratio
         )
 
     return {row[0]: clean(row[1], row[2]) for row in rows}
@@ -43,9 +53,9 @@ def _rows():
 
 def test_lines_match_plain_count(spark):
     rows = _rows()
-    got = drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA), max_ratio=0.2, min_pages=5)
+    got = drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA), max_ratio=0.2)
     result = {r["page"]["id"]: r for r in got.collect()}
-    want = _expected(rows, 0.2, 5)
+    want = _expected(rows, 0.2)
     assert {k: r["text"] for k, r in result.items()} == want
     assert result[1]["page"]["lines"] == "x"
     assert result[60]["dropped_lines"] == 0  # copies do not make a page boilerplate
@@ -67,7 +77,7 @@ def test_documents(spark, data_root):
         docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
         rows = [(i, r["source"], r["text"]) for i, r in enumerate(docs.collect())]
         got = drop_boilerplate_lines(docs).select("text").collect()
-        assert Counter(r[0] for r in got) == Counter(_expected(rows, 0.08, 5).values())
+        assert Counter(r[0] for r in got) == Counter(_expected(rows, 0.08).values())
 
 
 def test_empty_table(spark):

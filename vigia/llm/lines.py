@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vigia.llm.storage import stored
 
-#: A line on fewer pages than asked for is boilerplate if more than this share of the host has it.
-SMALL_HOST_RATIO = 0.7
+#: Standard errors by which a line's share must exceed the ratio, as few pages tell little of a host.
+CERTAINTY = 3.0
 #: Up to so many boilerplate lines (eight bytes each) are sent to every executor.
 BROADCAST_LINES = 200_000
 
@@ -23,9 +23,13 @@ def _line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def boilerplate_lines(
-    pages: DataFrame, host_column: str, text_column: str, max_ratio: float, min_pages: int
-) -> DataFrame:
+def _surely_shared(pages: Column, total: Column) -> Column:
+    """Lower bound of the share of a host's pages that hold a line (Wilson's interval)."""
+    share, spread = pages / total, CERTAINTY**2 / total
+    return (share + spread / 2 - CERTAINTY * F.sqrt((share * (1 - share) + spread / 4) / total)) / (1 + spread)
+
+
+def boilerplate_lines(pages: DataFrame, host_column: str, text_column: str, max_ratio: float) -> DataFrame:
     """(host, lines): hashes of the lines that a large share of a host's pages contain.
 
     Pages of a host with equal text count once, so copies do not turn content into
@@ -54,11 +58,7 @@ def boilerplate_lines(
     return (
         counts.where("line is not null")
         .join(totals, "host")
-        .where(
-            F.col("pages")
-            > F.col("total")
-            * F.when(F.col("pages") >= min_pages, max_ratio).otherwise(max(max_ratio, SMALL_HOST_RATIO))
-        )
+        .where(_surely_shared(F.col("pages"), F.col("total")) > max_ratio)
         .groupBy("host")
         .agg(F.collect_list("line").alias("lines"))
     )
@@ -69,19 +69,18 @@ def drop_boilerplate_lines(
     host_column: str = "source",
     text_column: str = "text",
     max_ratio: float = 0.08,
-    min_pages: int = 5,
 ) -> DataFrame:
     """Pages without the lines that a large share of their host's pages contain.
 
     Returns ``page`` (a struct of all columns of the input row, whatever their names),
-    ``text`` without those lines and ``dropped_lines``. A line is dropped if it is on more
-    than ``max_ratio`` of the host's different pages and on ``min_pages`` of them at least. On
-    small hosts a few pages exceed that ratio by chance, so a line on fewer pages, but two at
-    least, is dropped only if more than ``SMALL_HOST_RATIO`` of the pages have it. Lines are compared without white space around them;
+    ``text`` without those lines and ``dropped_lines``. A line is dropped if two different pages of
+    the host have it at least and its share of the host's different pages is above ``max_ratio``
+    by ``CERTAINTY`` standard errors. On small hosts a few pages exceed the ratio by chance, so
+    there a larger share is needed. Lines are compared without white space around them;
     blank lines stay. Text without such a line is unchanged; null text and pages without a
     host are passed on as they are; a page of nothing but boilerplate ends up empty.
     """
-    found = stored(boilerplate_lines(pages, host_column, text_column, max_ratio, min_pages))
+    found = stored(boilerplate_lines(pages, host_column, text_column, max_ratio))
     size = found.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
     rows = pages.select(
         F.struct("*").alias("page"), F.col(host_column).alias("host"), F.col(text_column).alias("old")
