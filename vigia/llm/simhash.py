@@ -132,7 +132,9 @@ def near_fingerprints(fps: DataFrame, max_distance: int = 4) -> DataFrame:
         if len(keys):
             yield pd.DataFrame(_links(keys, held, max_distance).T, columns=["a", "b"])
 
-    index = fps.select(F.explode(_signatures(F.col("fp"), max_distance)).alias("signature"), "fp")
+    # Dealt out anew, as each row becomes dozens and few rows may lie in one task.
+    tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = fps.repartition(tasks, "fp").select(F.explode(_signatures(F.col("fp"), max_distance)).alias("signature"), "fp")
     return (
         index.repartition("signature")
         .sortWithinPartitions("signature")
