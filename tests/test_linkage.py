@@ -52,8 +52,9 @@ def test_weights_follow_how_well_a_column_tells():
     match = chance.random(20_000) < 0.3
     telling = np.where(match, chance.random(20_000) < 0.05, chance.random(20_000) < 0.95).astype(int)
     other = np.where(match, chance.random(20_000) < 0.1, chance.random(20_000) < 0.8).astype(int)
+    third = np.where(match, chance.random(20_000) < 0.2, chance.random(20_000) < 0.9).astype(int)
     useless = (chance.random(20_000) < 0.5).astype(int)
-    patterns, counts = np.unique(np.stack([telling, other, useless], axis=1), axis=0, return_counts=True)
+    patterns, counts = np.unique(np.stack([telling, other, useless, third], axis=1), axis=0, return_counts=True)
     prior, weights = learn_weights(patterns, counts)
     assert abs(1 / (1 + np.exp(-prior)) - 0.3) < 0.03
     assert weights[0][0] > weights[1][0] > 1 and abs(weights[2][0]) < 0.2

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vigia.functions import codes
 from vigia.operators.quality import DEDUP_KEYS, row_digest
 
-LANDING = [*DEDUP_KEYS, "ingested_at"]
+#: A key's rows of one landing date are ordered together.
+LANDING = [*DEDUP_KEYS, "landed"]
 
 
 def notification_versions(valid: DataFrame) -> DataFrame:
@@ -18,12 +19,13 @@ def notification_versions(valid: DataFrame) -> DataFrame:
     source column. Returns that row's row_id and source columns with versao (from 1), valido_de,
     valido_ate (when the next version starts, NULL for the last) and copias (its rows).
 
-    Rows are ordered within one landing of a key only, and the landings of a key are put in
+    Rows are ordered within one landing date of a key only, and the dates of a key are put in
     order by one summary row each. So a number that feeders use as a placeholder, with a large
-    part of all rows, is spread over as many tasks as it has weeks and landings."""
-    in_landing = Window.partitionBy(*LANDING).orderBy("row_id")
+    part of all rows, is spread over as many tasks as it has weeks and landing dates."""
+    in_landing = Window.partitionBy(*LANDING).orderBy("ingested_at", "row_id")
     rows = (
-        valid.select(*LANDING, "row_id", row_digest(codes.SOURCE_COLUMNS).alias("digest"))
+        valid.withColumn("landed", F.to_date("ingested_at"))
+        .select(*LANDING, "ingested_at", "row_id", row_digest(codes.SOURCE_COLUMNS).alias("digest"))
         .withColumn("place", F.row_number().over(in_landing).cast("long"))
         .withColumn("before", F.lag("digest").over(in_landing))
     )
@@ -34,23 +36,26 @@ def notification_versions(valid: DataFrame) -> DataFrame:
         F.max_by("digest", "place").alias("last"),
         F.count_if(differs).alias("changes"),
         F.min(F.when(differs, F.col("place"))).alias("first_change"),
+        F.min("ingested_at").alias("first_time"),
+        F.min(F.when(differs, F.col("ingested_at"))).alias("change_time"),
     )
-    by_landing = Window.partitionBy(*DEDUP_KEYS).orderBy("ingested_at")
+    by_landing = Window.partitionBy(*DEDUP_KEYS).orderBy("landed")
     earlier = by_landing.rowsBetween(Window.unboundedPreceding, -1)
-    later = by_landing.rowsBetween(1, Window.unboundedFollowing)
+    # Later dates come first here, so that the next one is the last seen and no frame is read anew.
+    later = Window.partitionBy(*DEDUP_KEYS).orderBy(F.desc("landed")).rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         landings.withColumn("opens", ~F.col("first").eqNullSafe(F.lag("last").over(by_landing)))
         .withColumn("rows_before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
         .withColumn("versions", F.col("changes") + F.col("opens").cast("int"))
         .withColumn("start", F.col("rows_before") + F.when(F.col("opens"), 1).otherwise(F.col("first_change")))
+        .withColumn("start_time", F.when(F.col("opens"), F.col("first_time")).otherwise(F.col("change_time")))
         .select(
             *[F.col(c).alias(f"of_{c}") for c in LANDING],
             "opens",
             "rows_before",
             F.coalesce(F.sum("versions").over(earlier), F.lit(0)).alias("versions_before"),
-            F.first("start", ignorenulls=True).over(later).alias("next_start"),
-            F.first(F.when(F.col("versions") > 0, F.col("ingested_at")), ignorenulls=True)
-            .over(later).alias("next_landing"),
+            F.last("start", ignorenulls=True).over(later).alias("next_start"),
+            F.last("start_time", ignorenulls=True).over(later).alias("next_time"),
             F.sum("rows").over(Window.partitionBy(*DEDUP_KEYS)).alias("all_rows"),
         )
     )
@@ -66,8 +71,7 @@ def notification_versions(valid: DataFrame) -> DataFrame:
         "row_id",
         (F.col("versions_before") + F.row_number().over(in_landing)).alias("versao"),
         F.col("ingested_at").alias("valido_de"),
-        F.when(F.lead("row_id").over(in_landing).isNotNull(), F.col("ingested_at"))
-        .otherwise(F.col("next_landing")).alias("valido_ate"),
+        F.coalesce(F.lead("ingested_at").over(in_landing), F.col("next_time")).alias("valido_ate"),
         (next_position - position).alias("copias"),
     )
     return versions.join(valid.select("row_id", *codes.SOURCE_COLUMNS), "row_id")
