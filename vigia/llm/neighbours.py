@@ -318,9 +318,9 @@ def link_near_vectors(
     A graph of near vectors starts from random orders and is refined through neighbours of
     neighbours. Links join vectors to groups. From then on each vector lists its nearest
     ``neighbours`` within its group and, apart from them, the nearest other groups, so further
-    rounds find the links between groups however large these are. If a list holds nothing but
-    links, it may hide others, so lists get twice the length in the next round, up to
-    ``MOST_NEIGHBOURS``. After each round one vector
+    rounds find the links between groups however large these are. If a list of other groups is
+    full of links once groups have formed, it may hide more, so lists get twice the length in the
+    next round, up to ``MOST_NEIGHBOURS``. After each round one vector
     each of ``audited`` groups, and as many vectors without a link, are compared with all
     others; ``on_audit`` gets the share of their links that the groups hold. Few links in a
     large table can escape such a sample, so rounds go on until that share reaches
@@ -371,8 +371,8 @@ def link_near_vectors(
             on_audit(recall)
         if recall >= min_recall and changed <= 1 - min_recall:
             break
-        links = graph.where(F.col("cosine") >= min_cosine - SLACK).groupBy("node").agg(F.count("*").alias("links"))
-        if not links.where(F.col("links") >= neighbours).isEmpty():
+        full = close.groupBy("node").agg(F.count("*").alias("links")).where(F.col("links") >= neighbours)
+        if turn and not full.isEmpty():
             neighbours = min(2 * neighbours, MOST_NEIGHBOURS)
     else:  # compare all vectors of a label
         whole = nodes.groupBy("kind").agg(F.min("node").alias("grp"))
