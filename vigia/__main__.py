@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from vigia.plans import analytics, event_logs, incremental, notifications, run_metrics, surveillance
+from vigia.plans import analytics, epidemics, event_logs, incremental, notifications, releases, run_metrics, surveillance
 
-PLAN_MODULES = [notifications, surveillance, run_metrics, event_logs, analytics, incremental]
+PLAN_MODULES = [notifications, surveillance, epidemics, releases, run_metrics, event_logs, analytics, incremental]
 
 
 def find_job(name: str):
