@@ -68,25 +68,28 @@ def best_split(values: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     return starts, float(cost[-1])
 
 
+def every_week(weekly: DataFrame) -> DataFrame:
+    """``weekly`` with a row for every state and week from the first to the last; new ones count 0."""
+    weeks = weekly.select(F.sequence(F.min("semana"), F.max("semana"), F.expr("interval 7 days"))).scalar()
+    return (
+        weekly.select("uf").distinct().select("uf", F.explode(weeks).alias("semana"))
+        .join(weekly, ["uf", "semana"], "left").fillna(0, "notificacoes")
+    )
+
+
 def steady_periods(weekly: DataFrame) -> DataFrame:
     """Every week of every state with the steady period that holds it.
 
     The square roots of counts vary equally at any level, so periods are judged by them. One task
     splits one state's series, whose length is the number of calendar weeks.
     """
-    weeks = weekly.select(F.sequence(F.min("semana"), F.max("semana"), F.expr("interval 7 days"))).scalar()
-    whole = (
-        weekly.select("uf").distinct().select("uf", F.explode(weeks).alias("semana"))
-        .join(weekly, ["uf", "semana"], "left").fillna(0, "notificacoes")
-    )
-
     def split(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("semana", ignore_index=True)
         starts, cost = best_split(np.sqrt(series["notificacoes"].to_numpy(float)), math.log(len(series)))
         level = series.groupby(starts)["notificacoes"].transform("mean")
         return series.assign(inicio=series["semana"].to_numpy()[starts], nivel=level, custo=cost)
 
-    return whole.groupBy("uf").applyInPandas(
+    return every_week(weekly).groupBy("uf").applyInPandas(
         split, "uf string, semana date, notificacoes long, inicio date, nivel double, custo double"
     )
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions import codes
 from vigia.functions.dates import iso_date
 from vigia.operators import weekly_series as W
+from vigia.operators.forecasts import weekly_forecasts
 from vigia.plans.notifications import bronze, silver
 from vigia.session import fresh_dir, table_path
 from vigia.sinks.files import save_parquet
 
 BAND, STATE = codes.BAND, codes.STATE
 
+#: Forecasts are shown and judged for the weeks that start in this year.
+FORECAST_YEAR = 2025
 #: A notification that lands later than this has a mistyped date.
 LATEST_LANDING = 730
 #: A longer hospital stay has a mistyped year.
@@ -48,6 +53,12 @@ def outbreak_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.clusters(weekly_notifications(spark, data_dir))
 
 
+def weekly_case_forecast(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR) -> DataFrame:
+    """Each state's notifications in every week of a year, with the forecast of four weeks before."""
+    forecasts = weekly_forecasts(weekly_notifications(spark, data_dir), dt.date(year, 1, 1))
+    return forecasts.where(F.year("semana") == year)
+
+
 def hospital_stay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of patients still in hospital after each number of days, per age band.
 
