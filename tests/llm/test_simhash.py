@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from vigia.llm.components import connected_components
-from vigia.llm.simhash import keep_one_per_group, near_duplicate_groups, near_fingerprints
+from vigia.llm.simhash import _split_buckets, keep_one_per_group, near_duplicate_groups, near_fingerprints
 
 SCHEMA = "doc_id long, text string, fp string, digest string, row string"
 
@@ -98,6 +98,23 @@ def test_no_near_pair_is_lost(spark, distance):
                 assert root[a] == root[b]
 
 
+def test_large_buckets_are_compared_in_parts(spark):
+    rng = np.random.default_rng(8)
+    # Two dense clusters; the values of each share all buckets of their upper bits.
+    values = {int(x) for x in rng.integers(0, 2**12, 1500)} | {int(x) + (0xFFF << 12) for x in rng.integers(0, 2**12, 1500)}
+    fps = spark.createDataFrame([(v,) for v in sorted(values)], "fp long")
+    whole, parts = (
+        {r["node"]: r["component"] for r in connected_components(near_fingerprints(fps, 1, size)).collect()}
+        for size in (50_000, 100)
+    )
+    assert whole == parts and len(set(parts.values())) > 1
+    near = near_fingerprints(fps, 1, 100).collect()
+    assert all((r["a"] ^ r["b"]).bit_count() <= 1 for r in near)
+    index = spark.createDataFrame([(7, v) for v in range(1000)] + [(8, 1)], "signature long, fp long")
+    sizes = [r["count"] for r in _split_buckets(index, 100).groupBy("signature").count().collect()]
+    assert max(sizes) < 300 and min(sizes) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(500)]
     star = [(1000, 1001 + i) for i in range(500)]

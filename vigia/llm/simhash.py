@@ -18,6 +18,10 @@ HASH_SEED = 42
 BITS = 64
 #: Buckets of up to this many fingerprints are compared together, row by row offset.
 SMALL_BUCKET = 24
+#: Fingerprints of a bucket that one comparison holds, twice at most.
+LARGE_BUCKET = 50_000
+#: Signatures whose counts are followed to find large buckets.
+FOLLOWED = 100_000
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -111,13 +115,33 @@ def _links(keys: np.ndarray, fps: np.ndarray, max_distance: int) -> np.ndarray:
     return np.unique(np.sort(found, axis=0), axis=1)
 
 
-def near_fingerprints(fps: DataFrame, max_distance: int = 4) -> DataFrame:
+def _split_buckets(index: DataFrame, large: int) -> DataFrame:
+    """``index`` with its large buckets cut into parts, of which every two meet in a bucket.
+
+    A sketch of frequent signatures finds the large buckets: surely all with over a thousandth of
+    the fingerprints. Others are small enough for a task at any size. At most ``FOLLOWED``
+    signatures are broadcast."""
+    frequent = index.select(F.explode(F.expr(f"approx_top_k(signature, {FOLLOWED}, {FOLLOWED})")).alias("top"))
+    counts = frequent.where(F.col("top.count") > large).select(
+        F.col("top.item").alias("signature"), F.ceil(F.col("top.count") / large).alias("parts")
+    )
+    part = F.pmod(F.xxhash64("fp"), "parts")
+    meetings = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+        lambda other: F.xxhash64("signature", F.least(part, other), F.greatest(part, other)),
+    )
+    buckets = F.when(F.col("parts").isNull(), F.array("signature")).otherwise(meetings)
+    return index.join(F.broadcast(counts), "signature", "left").select(F.explode(buckets).alias("signature"), "fp")
+
+
+def near_fingerprints(fps: DataFrame, max_distance: int = 4, large_bucket: int = LARGE_BUCKET) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_distance`` bits of each other.
 
     ``fps`` has one long column ``fp`` of different values. Two values that differ by at most
     ``max_distance`` bits agree in one segment but for one bit at most, so they meet in a
     bucket of equal signatures, where the distance of every pair is computed. A bucket yields
-    links that span its near groups, not all pairs.
+    links that span its near groups, not all pairs. Buckets above ``large_bucket`` values are
+    compared in parts.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,7 +160,7 @@ def near_fingerprints(fps: DataFrame, max_distance: int = 4) -> DataFrame:
     tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     index = fps.repartition(tasks, "fp").select(F.explode(_signatures(F.col("fp"), max_distance)).alias("signature"), "fp")
     return (
-        index.repartition("signature")
+        _split_buckets(index, large_bucket).repartition("signature")
         .sortWithinPartitions("signature")
         .mapInPandas(compare, "a long, b long")
     )
