@@ -156,9 +156,11 @@ def near_fingerprints(fps: DataFrame, max_distance: int = 4, large_bucket: int =
         if len(keys):
             yield pd.DataFrame(_links(keys, held, max_distance).T, columns=["a", "b"])
 
-    # Dealt out anew, as each row becomes dozens and few rows may lie in one task.
+    # Dealt out anew, as each row becomes dozens and few rows may lie in one task. By a hash, since
+    # Spark drops a repartition by the column that the rows are already partitioned by.
     tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index = fps.repartition(tasks, "fp").select(F.explode(_signatures(F.col("fp"), max_distance)).alias("signature"), "fp")
+    dealt = fps.repartition(tasks, F.xxhash64("fp"))
+    index = dealt.select(F.explode(_signatures(F.col("fp"), max_distance)).alias("signature"), "fp")
     return (
         _split_buckets(index, large_bucket).repartition("signature")
         .sortWithinPartitions("signature")
