@@ -115,6 +115,17 @@ def test_large_buckets_are_compared_in_parts(spark):
     assert max(sizes) < 300 and min(sizes) == 1
 
 
+def test_most_tasks_may_be_empty(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)  # as on a cluster, where empty partitions stay
+    try:
+        for values in ([], [1], [1, 3, 1 << 40]):
+            links = near_fingerprints(spark.createDataFrame([(v,) for v in values], "fp long"), 1).collect()
+            assert {tuple(r) for r in links} == ({(1, 3)} if len(values) > 1 else set())
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(500)]
     star = [(1000, 1001 + i) for i in range(500)]

@@ -122,12 +122,13 @@ def _split_buckets(index: DataFrame, large: int) -> DataFrame:
     A sketch of frequent signatures finds the large buckets: surely all with over a thousandth of
     the fingerprints. Others are small enough for a task at any size. At most ``FOLLOWED``
     signatures are broadcast."""
-    # Sketches are merged in two steps, as one task would have to read those of all tasks.
+    # Sketches are merged in two steps, as one task would have to read those of all tasks. Both
+    # steps group, since without a group a task without rows would add a sketch that can't be merged.
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     merged = (
         index.select("signature", (F.spark_partition_id() % math.isqrt(tasks)).alias("merger"))
         .groupBy("merger").agg(F.expr(f"approx_top_k_accumulate(signature, {FOLLOWED})").alias("sketch"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {FOLLOWED})").alias("sketch"))
+        .groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {FOLLOWED})").alias("sketch"))
     )
     frequent = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {FOLLOWED})")).alias("top"))
     counts = frequent.where(F.col("top.count") > large).select(
