@@ -191,6 +191,17 @@ def test_resume_replaces_half_written_unit(spark, tmp_path):
     assert spark.read.parquet(bronze_dir).count() == 30
 
 
+def test_large_units_are_loaded_one_at_a_time(spark, tmp_path):
+    src = spark.createDataFrame([(i, f"u{i % 3}") for i in range(30)], "row_id long, extract_file string")
+    stops = F.when(F.col("row_id") == 29, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("row_id"))
+    bronze_dir, done_dir = str(tmp_path / "bronze"), str(tmp_path / "done")
+    with pytest.raises(Exception, match="stopped"):
+        load_units_resumable(spark, src.withColumn("row_id", stops), bronze_dir, done_dir, rows_per_job=10)
+    assert {r.extract_file for r in spark.read.parquet(done_dir).collect()} == {"u0", "u1"}
+    load_units_resumable(spark, src, bronze_dir, done_dir)
+    assert sorted(r.row_id for r in spark.read.parquet(bronze_dir).collect()) == list(range(30))
+
+
 def test_delay_and_task_time_quantiles_within_one_percent(spark, data_root):
     from tests.conftest import duck
 

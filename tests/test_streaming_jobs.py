@@ -7,6 +7,7 @@ import os
 import re
 
 import pandas as pd
+import pytest
 
 from tests.test_notification_cases import write_notifications
 from tests.test_plans import formatted_plan
@@ -128,6 +129,32 @@ def test_upsert_rewrites_only_touched_weeks(spark, tmp_path):
     assert got == {r.row_id: r.EVOLUCAO for r in N.silver(spark, str(all_dir)).collect()} == {1: 1, 4: 2, 3: 9, 7: 1}
 
 
+def test_a_stopped_upsert_loses_no_week(spark, tmp_path, monkeypatch):
+    from vigia.operators import incremental
+    from vigia.plans import notifications as N
+
+    old = [_row(1, "a", 1, "SP", 30, 1, 10), _row(2, "b", 2, "SP", 30, 1, 10)]
+    new = [_row(3, "b", 2, "SP", 30, 2, 20), _row(4, "c", 2, "RJ", 30, 1, 20)]
+    old_dir, new_dir, path = tmp_path / "old", tmp_path / "new", str(tmp_path / "silver")
+    for folder, rows in [(old_dir, old), (new_dir, new)]:
+        folder.mkdir()
+        write_notifications(folder, rows)
+    incremental.save_silver_for_upserts(N.silver(spark, str(old_dir)), path)
+
+    def stop(*_):
+        os.rename(f"{path}/SEM_NOT=2", tmp_path / "lost")  # old files gone, new ones not there yet
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "_put_in_place", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.merge_into_silver(spark, path, N.bronze(spark, str(new_dir)))
+    assert [r.row_id for r in spark.read.parquet(path).collect()] == [1]
+    for _ in range(2):
+        merged = incremental.merge_into_silver(spark, path, N.bronze(spark, str(new_dir)))
+        assert sorted(r.row_id for r in merged.collect()) == [1, 3, 4]
+
+
 def test_tables_readable_before_any_input(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions import codes
-from vigia.operators.incremental import save_silver_for_upserts
+from vigia.operators.incremental import (
+    finish_replacement,
+    forget_replacement,
+    replace_partitions,
+    save_silver_for_upserts,
+)
 from vigia.operators.marts import MARTS, mart
 from vigia.operators.silver import clean_notifications
-from vigia.session import checkpoint_dir
 from vigia.sinks.files import publish_mart, save_parquet
 
 MONTH = "MES_CHEGADA"
@@ -24,6 +28,7 @@ def publish_outcomes(spark: SparkSession, folder: str) -> None:
 
 def store_notifications(bronze: DataFrame, folder: str) -> None:
     """Store bronze by month of landing, silver by week, and the weekly outcomes in ``folder``."""
+    forget_replacement(bronze.sparkSession, f"{folder}/{BRONZE}")
     landed = F.year("ingested_at") * 100 + F.month("ingested_at")
     save_parquet(bronze.withColumn(MONTH, F.coalesce(landed, F.lit(0))), f"{folder}/{BRONZE}", partition_by=[MONTH])
     save_silver_for_upserts(clean_notifications(bronze), f"{folder}/{SILVER}")
@@ -34,10 +39,9 @@ def erase_numbers(path: str, requests: DataFrame, partition: str) -> None:
     """Rewrite those partitions of a stored table that hold a requested number, without its rows.
 
     The table is partitioned by the integer column ``partition``, which is never null. Only its
-    distinct values come to the driver. Rows that stay are checkpointed before their files are
-    replaced; erased rows are written nowhere."""
+    distinct values come to the driver. Erased rows are written nowhere."""
     spark = requests.sparkSession
-    checkpoint_dir(spark)
+    finish_replacement(spark, path, partition)
     table = spark.read.parquet(path)
     asked = F.trim("NU_NOTIFIC") == F.col("_requested")
     requests = requests.select(F.trim("NU_NOTIFIC").alias("_requested"))
@@ -48,11 +52,10 @@ def erase_numbers(path: str, requests: DataFrame, partition: str) -> None:
     touched = partitions(table.join(requests, asked, "left_semi"))
     if not touched:
         return
-    kept = table.where(F.col(partition).isin(*touched)).join(requests, asked, "left_anti").checkpoint()
-    # Rebalanced, so that each partition gets few files and a large one is still split.
-    (kept.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
-    for value in touched - partitions(kept):  # no row replaced these
+    kept = table.where(F.col(partition).isin(*touched)).join(requests, asked, "left_anti")
+    emptied = touched - partitions(kept)
+    replace_partitions(path, partition, kept)
+    for value in emptied:  # no row replaced these
         save_parquet(kept.drop(partition).limit(0), f"{path}/{partition}={value}")
 
 
