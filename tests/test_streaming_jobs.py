@@ -80,6 +80,17 @@ def test_report_ingest_parses_each_file_once(spark, tmp_path):
     ]
 
 
+def test_many_small_reports_share_a_batch(spark, tmp_path):
+    folder, table = tmp_path / "new reports", str(tmp_path / "records")
+    for name in ("", "year=2024", "new reports"):
+        (folder / name).mkdir(parents=True, exist_ok=True)
+        for i in range(40):
+            (folder / name / f"{name}{i}.txt").write_text("a => 1\n", encoding="utf-8")
+    _run(SR.start_report_ingest(spark, f"{folder}/", table, str(tmp_path / "ck")))
+    assert {r.file_name for r in SR.read_report_records(spark, table).collect()} == {f"{i}.txt" for i in range(40)}
+    assert sorted(name for name in os.listdir(f"{table}/changes") if name.startswith("batch")) == ["batch=-1", "batch=0"]
+
+
 def test_event_log_totals_skip_bad_lines_and_restart(spark, tmp_path):
     landing = tmp_path / "lines"
     landing.mkdir()
