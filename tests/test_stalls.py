@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 
+from tests.test_plans import formatted_plan
 from vigia.streaming import stalls as S
 
 
@@ -52,3 +53,8 @@ def test_stream_in_any_order_with_restarts(spark, tmp_path):
             S.compact_stall_watch(spark, table)
     got = S.read_stall_alerts(spark, table)
     assert [(a, n, o) for a, _, n, o in _alerts(got)] == [(a, n, o) for a, _, n, o in WANT]
+
+
+def test_a_line_is_parsed_once(spark):
+    lines = spark.createDataFrame(LINES, "path string, line_no long, line string")
+    assert formatted_plan(S.event_times(lines)).count("from_json(") == 1
