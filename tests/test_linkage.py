@@ -41,6 +41,19 @@ def test_swapped_digits_anywhere_are_linked(tables):
     assert links == {5000 + i: i for i in range(0, 400, 4)}
 
 
+def test_rows_are_compared_once(tables):
+    new, known = tables
+    read = new.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert link_notifications(new, known.mapInPandas(counted, known.schema)).count() == 100
+    assert read.value == known.count()
+
+
 def test_nothing_to_link(tables):
     new, known = tables
     assert link_notifications(new.limit(0), known).count() == 0

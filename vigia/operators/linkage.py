@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions import codes
 from vigia.functions.dates import dmy_date, iso_date
+from vigia.session import fresh_dir
 
 #: Digits left out of a number, from the first one on. A mistyped digit, or two swapped ones, lie
 #: within one of these runs, so that the rest of the number is equal.
@@ -24,14 +25,18 @@ COMPARED = ["NU_IDADE_N", codes.WEEK, codes.STATE, "EVOLUCAO"]
 ROUNDS = 200
 
 
-def _parts(rows: DataFrame, id_column: str) -> DataFrame:
-    """(part, run, row): each row under its number without one run of digits, for every run."""
-    number = F.trim("NU_NOTIFIC")
+def _keys(number: Column) -> Column:
+    """A number without one run of digits, for every run."""
     step = LEFT_OUT - 1
-    keys = [
+    return F.array(*[
         F.concat(F.lit(f"{run}:"), F.substring(number, 1, run * step), F.substring(number, run * step + LEFT_OUT + 1, 99))
         for run in range(RUNS)
-    ]
+    ])
+
+
+def _parts(rows: DataFrame, id_column: str) -> DataFrame:
+    """(row, run, part): each row under its number without one run of digits, for every run."""
+    number = F.trim("NU_NOTIFIC")
     row = F.struct(
         F.col(id_column).alias("id"),
         number.alias("number"),
@@ -41,9 +46,7 @@ def _parts(rows: DataFrame, id_column: str) -> DataFrame:
     )
     # A number of one repeated digit is a placeholder that tells nothing.
     telling = F.length(number).between(LEFT_OUT * RUNS - RUNS, LEFT_OUT * RUNS - RUNS + 1) & ~number.rlike(r"^(.)\1*$")
-    return rows.where(telling).select(row.alias("row"), F.array(*keys).alias("keys")).select(
-        "row", "keys", F.posexplode("keys").alias("run", "part")
-    )
+    return rows.where(telling).select(row.alias("row")).select("row", F.posexplode(_keys(F.col("row.number"))).alias("run", "part"))
 
 
 def _same(column: str) -> Column:
@@ -70,9 +73,9 @@ def _levels() -> dict[str, Column]:
 
 def candidate_pairs(new: DataFrame, known: DataFrame, id_column: str = "row_id") -> DataFrame:
     """(new_id, known_id) and the level of each comparison, once per pair that shares a part."""
-    left = _parts(new, id_column).select("part", "run", F.col("row").alias("new"), F.col("keys").alias("new_keys"))
-    right = _parts(known, id_column).select("part", F.col("row").alias("known"), F.col("keys").alias("known_keys"))
-    equal = F.zip_with("new_keys", "known_keys", lambda a, b: a == b)
+    left = _parts(new, id_column).select("part", "run", F.col("row").alias("new"))
+    right = _parts(known, id_column).select("part", F.col("row").alias("known"))
+    equal = F.zip_with(_keys(F.col("new.number")), _keys(F.col("known.number")), lambda a, b: a == b)
     first = F.array_position(equal, F.lit(True)) - 1  # pairs that share several parts count at the first
     return left.join(right, "part").where(F.col("run") == first).select(
         F.col("new.id").alias("new_id"), F.col("known.id").alias("known_id"), *[c.alias(n) for n, c in _levels().items()]
@@ -106,13 +109,16 @@ def link_notifications(new: DataFrame, known: DataFrame, id_column: str = "row_i
     The probability weighs the best candidate against all others and against there being none; new
     rows for which it is not above ``least`` give no row. Numbers that are missing, of another length
     or placeholders link nothing. Only the counts of level combinations, a few thousand at most,
-    leave the cluster.
+    leave the cluster. The compared pairs are stored, as they are read twice.
     """
-    pairs, names = candidate_pairs(new, known, id_column), list(_levels())
+    spark, names = new.sparkSession, list(_levels())
+    stored = fresh_dir(spark, "candidate_pairs")
+    candidate_pairs(new, known, id_column).write.parquet(stored)
+    pairs = spark.read.parquet(stored)
     counted = pairs.groupBy(*names).agg(F.count("*").alias("pairs")).toPandas()
     schema = f"new_id {new.schema[id_column].dataType.simpleString()}, known_id {known.schema[id_column].dataType.simpleString()}, probability double"
     if counted.empty:
-        return new.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
     prior, weights = learn_weights(counted[names].to_numpy(np.int64), counted["pairs"].to_numpy(float))
     told = [F.get(F.array(*[F.lit(float(x)) for x in w]), F.col(name)) for name, w in zip(names, weights, strict=True)]
     odds = F.exp(F.least(reduce(lambda a, b: a + b, told, F.lit(prior)), F.lit(50.0)))
