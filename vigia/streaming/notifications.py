@@ -10,23 +10,23 @@ from vigia.operators.features import add_features
 from vigia.operators.marts import mart
 from vigia.operators.quality import keep_latest, valid_rows
 from vigia.sources.notifications import conform_bronze
-from vigia.streaming.changelog import ANY_AGE, compact, log_changes, read_changes
+from vigia.streaming.changelog import ANY_AGE, BATCH_SIZE, compact, log_changes, read_changes
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, bytes_per_batch: int = BATCH_SIZE) -> DataFrame:
     """Landed extract files as a stream of bronze rows, in arrival order."""
-    raw = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(landing_dir)
+    raw = spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_AGE).parquet(landing_dir)
     return conform_bronze(raw)
 
 
 def start_silver(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,
-                 checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                 checkpoint_dir: str, bytes_per_batch: int = BATCH_SIZE, available_now: bool = True) -> StreamingQuery:
     """Keep silver current from landing files.
 
     Each micro-batch logs its own survivors: per (NU_NOTIFIC, SEM_NOT) the valid copy with
     the latest (ingested_at, row_id). Readers pick the latest of all batches, so an older
     late copy never replaces a newer one, however late it lands."""
-    bronze = landing_stream(spark, landing_dir, schema, files_per_batch)
+    bronze = landing_stream(spark, landing_dir, schema, bytes_per_batch)
     return log_changes(bronze, table_dir, checkpoint_dir, available_now, lambda batch: keep_latest(valid_rows(batch)))
 
 
