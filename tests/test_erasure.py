@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tests.test_notification_cases import write_notifications
@@ -74,3 +75,15 @@ def test_a_stopped_erasure_is_completed(spark, tmp_path):
     assert any(row[0] == 7 for row in _rows(spark, folder, erasure.OUTCOMES))
     erasure.erase_notifications(folder, requests)
     assert not any(row[0] == 7 for row in _rows(spark, folder, erasure.OUTCOMES))
+
+
+def test_rows_of_one_number_and_one_file_are_dealt_out(spark):
+    rows = spark.range(4000, numPartitions=1).select(F.col("id").alias("row_id"), F.lit("000000000000").alias("NU_NOTIFIC"))
+    kept = erasure.without_numbers(rows, spark.createDataFrame([("11",)], "_requested string"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tasks would be joined
+    try:
+        sizes = [r["count"] for r in kept.select("row_id", F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 4000
+    assert max(sizes) < 2500

@@ -17,6 +17,8 @@ from vigia.operators.silver import clean_notifications
 from vigia.sinks.files import publish_mart, save_parquet
 
 MONTH = "MES_CHEGADA"
+# Tasks among which the rows of one number are shared out, as a placeholder number can have very many.
+SHARES = 16
 BRONZE, SILVER, OUTCOMES = "bronze.parquet", "silver.parquet", "ouro_principal.parquet"
 
 
@@ -35,6 +37,17 @@ def store_notifications(bronze: DataFrame, folder: str) -> None:
     publish_outcomes(bronze.sparkSession, folder)
 
 
+def without_numbers(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``rows`` whose trimmed NU_NOTIFIC is not in the column ``_requested`` of ``numbers``.
+
+    Each number meets every share of the rows, so that the rows of a frequent number, requested
+    or not, don't all go to one task. The join is always a shuffled one: it also deals out the rows
+    of a large partition of a stored table, which would otherwise stay together in one task."""
+    shared = numbers.withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))).hint("shuffle_hash")
+    share = F.pmod(F.xxhash64("row_id"), F.lit(SHARES)).cast("int")
+    return rows.join(shared, (F.trim("NU_NOTIFIC") == F.col("_requested")) & (share == F.col("_of")), "left_anti")
+
+
 def erase_numbers(path: str, requests: DataFrame, partition: str) -> None:
     """Rewrite those partitions of a stored table that hold a requested number, without its rows.
 
@@ -43,16 +56,16 @@ def erase_numbers(path: str, requests: DataFrame, partition: str) -> None:
     spark = requests.sparkSession
     finish_replacement(spark, path, partition)
     table = spark.read.parquet(path)
-    asked = F.trim("NU_NOTIFIC") == F.col("_requested")
-    requests = requests.select(F.trim("NU_NOTIFIC").alias("_requested"))
+    requests = requests.select(F.trim("NU_NOTIFIC").alias("_requested")).distinct()
 
     def partitions(rows: DataFrame) -> set[int]:
         return {row[0] for row in rows.select(partition).distinct().collect()}
 
-    touched = partitions(table.join(requests, asked, "left_semi"))
+    stored = table.select(partition, F.trim("NU_NOTIFIC").alias("_requested")).distinct()
+    touched = partitions(stored.join(requests, "_requested", "left_semi"))
     if not touched:
         return
-    kept = table.where(F.col(partition).isin(*touched)).join(requests, asked, "left_anti")
+    kept = without_numbers(table.where(F.col(partition).isin(*touched)), requests)
     emptied = touched - partitions(kept)
     replace_partitions(path, partition, kept)
     for value in emptied:  # no row replaced these
