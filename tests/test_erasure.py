@@ -77,6 +77,21 @@ def test_a_stopped_erasure_is_completed(spark, tmp_path):
     assert not any(row[0] == 7 for row in _rows(spark, folder, erasure.OUTCOMES))
 
 
+def test_requests_are_read_once(spark, tmp_path):
+    folder, read = str(tmp_path / "stored"), spark.sparkContext.accumulator(0)
+    erasure.store_notifications(N.bronze(spark, write_notifications(tmp_path, ROWS)), folder)
+
+    def counted(number):
+        read.add(1)
+        return (number,)
+
+    numbers = ["11", "11 ", None, "404"]
+    erasure.erase_notifications(folder, spark.createDataFrame(
+        spark.sparkContext.parallelize(numbers, 2).map(counted), "NU_NOTIFIC string"))
+    assert read.value == len(numbers)
+    assert {row["NU_NOTIFIC"] for row in spark.read.parquet(f"{folder}/{erasure.BRONZE}").collect()} == {"12", None, "", "111"}
+
+
 def test_rows_of_one_number_and_one_file_are_dealt_out(spark):
     rows = spark.range(4000, numPartitions=1).select(F.col("id").alias("row_id"), F.lit("000000000000").alias("NU_NOTIFIC"))
     kept = erasure.without_numbers(rows, spark.createDataFrame([("11",)], "_requested string"))

erase_notifications: read the requests once and search each table once

Symptom: Erasing from a table of 1.3 million notifications read 21.1 million rows.
Evidence: The requests were computed anew from their source for each of six joins, and each stored table was joined with them twice before it was rewritten: to find the touched partitions, then the emptied ones.
Fix: The distinct requested numbers are kept on the executors' disks during the erasure. One search of a table finds both kinds of partitions, and emptied ones are no longer read for rewriting.
Effect: at 1 GB of input CPU 2055 -> 1704 s, shuffle 8.05 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.19 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8100 -> 6303 s, shuffle 50.41 -> 47.37 GB, spill 10.92 -> 11.18 GB, read 28.13 -> 19.70 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 2059 -> 1931 s, shuffle 8.05 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.19 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,25 +52,23 @@ def without_numbers(rows: DataFrame, numbers: DataFrame) -> DataFrame:
 def erase_numbers(path: str, requests: DataFrame, partition: str) -> None:
     """Rewrite those partitions of a stored table that hold a requested number, without its rows.
 
-    The table is partitioned by the integer column ``partition``, which is never null. Only its
-    distinct values come to the driver. Erased rows are written nowhere."""
+    The table is partitioned by the integer column ``partition``, which is never null. One search of
+    its numbers tells which partitions hold requested ones and which hold no others; only the values
+    of these come to the driver. Erased rows are written nowhere."""
     spark = requests.sparkSession
     finish_replacement(spark, path, partition)
     table = spark.read.parquet(path)
     requests = requests.select(F.trim("NU_NOTIFIC").alias("_requested")).distinct()
-
-    def partitions(rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.select(partition).distinct().collect()}
-
-    stored = table.select(partition, F.trim("NU_NOTIFIC").alias("_requested")).distinct()
-    touched = partitions(stored.join(requests, "_requested", "left_semi"))
-    if not touched:
-        return
-    kept = without_numbers(table.where(F.col(partition).isin(*touched)), requests)
-    emptied = touched - partitions(kept)
-    replace_partitions(path, partition, kept)
-    for value in emptied:  # no row replaced these
-        save_parquet(kept.drop(partition).limit(0), f"{path}/{partition}={value}")
+    stored = table.select(partition, F.trim("NU_NOTIFIC").alias("_stored")).distinct()
+    asked = F.col("_requested").isNotNull()
+    found = stored.join(requests, F.col("_stored") == F.col("_requested"), "left").groupBy(partition).agg(
+        F.bool_or(asked).alias("touched"), F.bool_and(asked).alias("emptied"))
+    touched = {row[partition]: row["emptied"] for row in found.where("touched").collect()}
+    reduced = [value for value, emptied in touched.items() if not emptied]
+    if reduced:
+        replace_partitions(path, partition, without_numbers(table.where(F.col(partition).isin(reduced)), requests))
+    for value in touched.keys() - set(reduced):
+        save_parquet(table.drop(partition).limit(0), f"{path}/{partition}={value}")
 
 
 def erase_notifications(folder: str, requests: DataFrame) -> None:
@@ -79,7 +78,12 @@ def erase_notifications(folder: str, requests: DataFrame) -> None:
     number equals a requested one, but for surrounding spaces, goes, in any week and valid or not;
     null asks for nothing. All copies of a notification go together, so silver stays what cleaning
     the remaining bronze gives. The outcomes are counted anew even if nothing was erased, so a
-    stopped erasure is completed by running it again."""
-    erase_numbers(f"{folder}/{BRONZE}", requests, MONTH)
-    erase_numbers(f"{folder}/{SILVER}", requests, codes.WEEK)
+    stopped erasure is completed by running it again. The requests are read once and their numbers
+    kept on the executors' disks until both tables are done."""
+    numbers = requests.select(F.trim("NU_NOTIFIC").alias("NU_NOTIFIC")).distinct().persist(StorageLevel.DISK_ONLY)
+    try:
+        erase_numbers(f"{folder}/{BRONZE}", numbers, MONTH)
+        erase_numbers(f"{folder}/{SILVER}", numbers, codes.WEEK)
+    finally:
+        numbers.unpersist()
     publish_outcomes(requests.sparkSession, folder)
