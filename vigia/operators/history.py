notification_history: shuffle the rows of ordinary numbers once

Symptom: Building the history of 1.3 million notifications (0.04 GB) shuffled 357 MB.
Evidence: Every row took part in seven shuffles, as all numbers were handled by landing date and joined back to their rows twice. Only a few numbers that feeders use as a placeholder are frequent enough to need that.
Fix: A pass over the numbers finds those with over a thousandth of all rows, which go on as before. The rows of all other numbers are brought together once, with their source columns, and numbered there.
Effect: at 1 GB of input CPU 602 -> 526 s, shuffle 3.60 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.54 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2722 -> 1579 s, shuffle 21.71 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 9.35 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 782 -> 555 s, shuffle 3.60 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.54 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -10,14 +10,12 @@ from vigia.operators.quality import DEDUP_KEYS, row_digest
 
 #: A key's rows of one landing date are ordered together.
 LANDING = [*DEDUP_KEYS, "landed"]
+#: Keys with a larger share of all rows are not brought together in one task.
+FREQUENT_SHARE = 0.001
 
 
-def notification_versions(valid: DataFrame) -> DataFrame:
-    """Number the versions of each (NU_NOTIFIC, SEM_NOT), in order of landing and row_id.
-
-    A row starts a version if it is the first of its key or differs from the row before it in a
-    source column. Returns that row's row_id and source columns with versao (from 1), valido_de,
-    valido_ate (when the next version starts, NULL for the last) and copias (its rows).
+def versions_by_landing(valid: DataFrame) -> DataFrame:
+    """The versions of frequent keys.
 
     Rows are ordered within one landing date of a key only, and the dates of a key are put in
     order by one summary row each. So a number that feeders use as a placeholder, with a large
@@ -75,3 +73,38 @@ def notification_versions(valid: DataFrame) -> DataFrame:
         (next_position - position).alias("copias"),
     )
     return versions.join(valid.select("row_id", *codes.SOURCE_COLUMNS), "row_id")
+
+
+def versions_by_key(valid: DataFrame) -> DataFrame:
+    """The versions of keys whose rows one task can hold together, so that they move only once."""
+    in_key = Window.partitionBy(*DEDUP_KEYS).orderBy("ingested_at", "row_id")
+    all_rows = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = (
+        valid.select("row_id", "ingested_at", *codes.SOURCE_COLUMNS, row_digest(codes.SOURCE_COLUMNS).alias("digest"))
+        .withColumn("place", F.row_number().over(in_key).cast("long"))
+        .withColumn("before", F.lag("digest").over(in_key))
+        .withColumn("rows", F.count("*").over(all_rows))
+        .where(F.col("before").isNull() | (F.col("digest") != F.col("before")))
+    )
+    return starts.select(
+        "row_id",
+        F.row_number().over(in_key).cast("long").alias("versao"),
+        F.col("ingested_at").alias("valido_de"),
+        F.lead("ingested_at").over(in_key).alias("valido_ate"),
+        (F.coalesce(F.lead("place").over(in_key), F.col("rows") + 1) - F.col("place")).alias("copias"),
+        *codes.SOURCE_COLUMNS,
+    )
+
+
+def notification_versions(valid: DataFrame) -> DataFrame:
+    """Number the versions of each (NU_NOTIFIC, SEM_NOT), in order of landing and row_id.
+
+    A row starts a version if it is the first of its key or differs from the row before it in a
+    source column. Returns that row's row_id and source columns with versao (from 1), valido_de,
+    valido_ate (when the next version starts, NULL for the last) and copias (its rows).
+
+    The rows of a key are brought together, except for keys with over a thousandth of all rows.
+    The search for these finds all of them, and some others, at most a thousand in total."""
+    key = F.xxhash64(*DEDUP_KEYS)
+    frequent = key.isin(valid.select(key.alias("key")).freqItems(["key"], FREQUENT_SHARE).first()[0])
+    return versions_by_key(valid.where(~frequent)).unionByName(versions_by_landing(valid.where(frequent)))
